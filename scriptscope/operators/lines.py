@@ -58,28 +58,28 @@ def current_lines(
     """One row per line id: the valid row with the latest ``ingested_at``.
 
     ``columns`` limits the carried attributes (``id`` always comes first; None carries all of
-    them, an empty list none), so a job that needs
-    only labels never moves the text through the shuffle. With ``versions`` the result gets the
-    number of distinct ``ingested_at`` values of the id's valid rows.
+    them, an empty list none), so a job that needs only labels never moves the text through the
+    shuffle. With ``versions`` the result gets the number of distinct ``ingested_at`` values of
+    the id's valid rows.
 
-    The first aggregate collapses replays map-side, so a line replayed many times costs one row
-    per task; the second groups by ``id``, which leaves the result hash-partitioned by ``id`` and
-    lets later id-keyed steps run without another shuffle.
+    Without ``versions`` this is one aggregate by ``id`` whose ``max_by`` combines map-side, so a
+    line replayed many times costs one row per task in the shuffle. Counting versions needs a
+    first aggregate by (id, ingested_at). Either way the result is hash-partitioned by ``id``,
+    which lets later id-keyed steps (splitting labels, tokenizing, scoring) run without another
+    shuffle.
     """
     wanted = [c for c in (LINE_COLUMNS if columns is None else columns) if c != "id"]
-    carried = [c for c in wanted if c != "ingested_at"]
+    row = F.struct(*[F.col(c) for c in wanted], F.col("ingested_at").alias("_at"))
     valid = raw.where(is_valid_line())
-    per_version = valid.groupBy("id", "ingested_at").agg(
-        F.any_value(F.struct(*carried)).alias("_row") if carried else F.lit(None).alias("_row")
-    )
-    latest = per_version.groupBy("id").agg(
-        F.max_by(F.struct(F.col("ingested_at"), F.col("_row")), F.col("ingested_at")).alias("_latest"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    out = [F.col("id")]
-    for name in wanted:
-        source = "_latest.ingested_at" if name == "ingested_at" else f"_latest._row.{name}"
-        out.append(F.col(source).alias(name))
+    if versions:
+        per_version = valid.groupBy("id", "ingested_at").agg(F.any_value(row).alias("_row"))
+        latest = per_version.groupBy("id").agg(
+            F.max_by(F.col("_row"), F.col("ingested_at")).alias("_row"),
+            F.count(F.lit(1)).alias("versions"),
+        )
+    else:
+        latest = valid.groupBy("id").agg(F.max_by(row, F.col("ingested_at")).alias("_row"))
+    out = [F.col("id"), *[F.col(f"_row.{c}").alias(c) for c in wanted]]
     if versions:
         out.append(F.col("versions"))
     return latest.select(*out)

@@ -10,18 +10,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptscope.functions.stats import log_odds_score
+from scriptscope.operators.reuse import materialize
 
 SCORE = "log_odds_weighted"
 
 
-def weighted_log_odds(counts: DataFrame, set_col: str, feature_col: str, n_col: str = "n") -> DataFrame:
+def weighted_log_odds(
+    counts: DataFrame, set_col: str, feature_col: str, n_col: str = "n", stored: bool = True
+) -> DataFrame:
     """Add ``log_odds_weighted`` to every (set, feature, n) row.
 
+    With ``stored`` the counts are written once and read back, since the feature window, the
+    per-set sums and the grand total all read them.
+
     The feature marginals use a window by feature, whose partitions hold at most one row per
     set. The set marginals are a grouped sum joined back (null-safe, so a null set is a set of
     its own): a window by set would put a dominant set's whole vocabulary in one task. ``Y`` is
     a scalar subquery over the per-set sums.
     """
+    if stored:
+        counts = materialize(counts, "log_odds_counts")
     by_feature = Window.partitionBy(feature_col)
     n = F.col(n_col)
     alpha = F.sum(n).over(by_feature)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scriptscope.operators.reuse import materialize
 from scriptscope.operators.speakers import is_named
 
 
@@ -50,6 +51,7 @@ def right_closed_histogram(values: DataFrame, column: str, width: int = 10) -> D
     (the first bin also holds its lower edge). Every bin from the first to the last non-empty
     one is returned, empty ones with count 0; no rows for empty input.
     """
+    values = materialize(values.select(column), "histogram_values")
     half = width / 2.0
     lowest = values.agg(F.min(column)).scalar()
     origin = F.lit(half) + F.lit(float(width)) * F.floor((lowest - F.lit(half)) / F.lit(width))

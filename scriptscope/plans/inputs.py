@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +14,23 @@ from scriptscope.sources.scores import saved_scores
 from scriptscope.sources.tables import SCORE_COLUMNS, TRANSCRIPT_COLUMNS, read_table, require_columns
 from scriptscope.sources.wordlists import read_lexicon, read_stop_words
 
+LABEL_COLUMNS = ("season", "episode", "character")
+EPISODE_COLUMNS = ("season", "episode", "episode_name", "director", "writer", "imdb_rating")
+
 
 class Tables:
     """The transcript, alias, score and word-list tables of ``folder``.
 
-    Every accessor builds a plan; nothing is read until an action runs. Raw transcript reads
-    name only the columns a job uses, so the Parquet scan prunes the rest.
+    ``columns`` are the line attributes a job needs. Every use of the current lines within the
+    job shares one de-duplicated DataFrame carrying exactly those columns, so Spark runs the
+    de-duplicating shuffle once and reuses it, and the Parquet scan reads only those columns.
+    Nothing is read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = LABEL_COLUMNS):
         self.spark = spark
         self.folder = folder
+        self.columns = tuple(dict.fromkeys(columns))
 
     def raw_lines(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Raw transcript rows: all columns, or the validation keys plus ``columns``."""
@@ -33,17 +40,18 @@ class Tables:
             return df.select(*TRANSCRIPT_COLUMNS)
         return df.select(*dict.fromkeys([*KEY_COLUMNS, *columns]))
 
-    def lines(self, *columns: str, versions: bool = False) -> DataFrame:
-        """Current lines (latest valid version per id) with ``id`` and ``columns``."""
-        return current_lines(self.raw_lines(columns), list(columns), versions=versions)
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Current lines (latest valid version per id) with ``id`` and the job's columns."""
+        return current_lines(self.raw_lines(self.columns), list(self.columns))
 
+    @cached_property
     def aliases(self) -> DataFrame:
         return read_aliases(self.spark, self.folder)
 
     def credits(self, *keep: str) -> DataFrame:
         """Credits of the current lines, with extra line columns ``keep`` (such as ``text``)."""
-        lines = self.lines("season", "episode", "character", *keep)
-        return clean_speakers(lines, self.aliases(), keep=tuple(keep))
+        return clean_speakers(self.lines, self.aliases, keep=tuple(keep))
 
     def raw_scores(self) -> DataFrame:
         return read_table(self.spark, self.folder, "line_scores", SCORE_COLUMNS)

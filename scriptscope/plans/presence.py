@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from scriptscope.operators import presence
 from scriptscope.operators.ordering import sequence_numbers
+from scriptscope.operators.reuse import materialize
 from scriptscope.plans.inputs import Tables
 
 
 def episode_list(spark: SparkSession, folder: str) -> DataFrame:
-    return presence.episode_list(Tables(spark, folder).lines("season", "episode"))
+    return presence.episode_list(Tables(spark, folder, ("season", "episode")).lines)
 
 
 def lines_per_episode(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def sort_results(spark: SparkSession, folder: str) -> DataFrame:
 def _absences(tables: Tables) -> DataFrame:
     # Every line gives at least one credit, so the episodes of the per-episode counts are the
     # episodes with a line; deriving both from the credits de-duplicates the lines only once.
-    per_episode = presence.lines_per_episode(tables.credits())
+    per_episode = materialize(presence.lines_per_episode(tables.credits()), "lines_per_episode")
     episodes = per_episode.select("season", "episode").distinct()
     return presence.speaker_absences(episodes, per_episode)
 

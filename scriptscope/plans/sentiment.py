@@ -24,8 +24,8 @@ MAX_SCORER_WORDS = 1_000_000
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Label and four scores for every current line, by the lexicon rule, once per line."""
-    tables = Tables(spark, folder)
-    return sentiment.score_lines(tables.lines("text"), tables.lexicon())
+    tables = Tables(spark, folder, ("text",))
+    return sentiment.score_lines(tables.lines, tables.lexicon())
 
 
 def write_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,10 @@ def append_new_scores(spark: SparkSession, folder: str, saved_path: str) -> Data
     The new rows are first written to a staging table of their own and read back, so the
     returned rows stay the same after the append (a lazy plan would find them saved already).
     """
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, ("text",))
     saved = saved_scores(read_score_table(spark, saved_path))
     fresh = sentiment.score_lines(
-        sentiment.unscored_lines(tables.lines("text"), saved), tables.lexicon()
+        sentiment.unscored_lines(tables.lines, saved), tables.lexicon()
     )
     staging = f"{new_folder(spark, 'new_scores')}/scores"
     write_score_table(fresh, staging)
@@ -80,9 +80,9 @@ def score_with_model(
 ) -> DataFrame:
     """Score every current line with ``scorer`` (default: the lexicon rule in pandas), in Arrow
     batches; failed rows get a null label and an ``error`` message."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, ("text",))
     model = scorer if scorer is not None else lexicon_scorer(tables.lexicon())
-    return sentiment.score_with_model(tables.lines("text"), model)
+    return sentiment.score_with_model(tables.lines, model)
 
 
 def _credit_scores(tables: Tables) -> DataFrame:
@@ -150,6 +150,6 @@ def sentiment_ranking(spark: SparkSession, folder: str, more_than: int = 500) ->
 
 
 def score_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
-    return score_coverage(tables.lines(), tables.raw_scores())
+    tables = Tables(spark, folder, ())
+    return score_coverage(tables.lines, tables.raw_scores())
 

@@ -6,35 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptscope.operators import presence, speakers
+from scriptscope.operators.reuse import materialize
+from scriptscope.plans import inputs
 from scriptscope.plans.inputs import Tables
 
-LABEL_COLUMNS = ("season", "episode", "character")
+LABEL_COLUMNS = inputs.LABEL_COLUMNS
 
 
 def _resolved(tables: Tables) -> DataFrame:
-    return speakers.resolve_credits(tables.lines(*LABEL_COLUMNS), tables.aliases())
+    return speakers.resolve_credits(tables.lines, tables.aliases)
 
 
 def fold_case(spark: SparkSession, folder: str) -> DataFrame:
-    return speakers.folded_labels(Tables(spark, folder).lines("character"))
+    return speakers.folded_labels(Tables(spark, folder, ("character",)).lines)
 
 
 def unify_separators(spark: SparkSession, folder: str) -> DataFrame:
-    return speakers.unified_labels(Tables(spark, folder).lines("character"))
+    return speakers.unified_labels(Tables(spark, folder, ("character",)).lines)
 
 
 def explode_speakers(spark: SparkSession, folder: str) -> DataFrame:
-    exploded = speakers.explode_speakers(Tables(spark, folder).lines(*LABEL_COLUMNS))
+    exploded = speakers.explode_speakers(Tables(spark, folder).lines)
     return exploded.select("id", "piece", "season", "episode", "raw_speaker")
 
 
 def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
-    exploded = speakers.explode_speakers(Tables(spark, folder).lines(*LABEL_COLUMNS))
+    exploded = speakers.explode_speakers(Tables(spark, folder).lines)
     return speakers.with_stripped(exploded).select("id", "piece", "raw_speaker", "stripped")
 
 
 def squish_whitespace(spark: SparkSession, folder: str) -> DataFrame:
-    exploded = speakers.explode_speakers(Tables(spark, folder).lines(*LABEL_COLUMNS))
+    exploded = speakers.explode_speakers(Tables(spark, folder).lines)
     squished = speakers.with_squished(speakers.with_stripped(exploded))
     return squished.select("id", "piece", "stripped", "squished")
 
@@ -51,12 +53,12 @@ def title_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_speakers(spark: SparkSession, folder: str) -> DataFrame:
     """One credit per named piece of each line's label, with the cleaned speaker name."""
-    credits = Tables(spark, folder).credits("text")
+    credits = Tables(spark, folder, (*LABEL_COLUMNS, "text")).credits("text")
     return credits.select("id", "piece", "season", "episode", "character", "text", "clean_speaker")
 
 
 def named_speakers(spark: SparkSession, folder: str) -> DataFrame:
-    credits = Tables(spark, folder).credits("text")
+    credits = Tables(spark, folder, (*LABEL_COLUMNS, "text")).credits("text")
     return speakers.named_speakers(credits).select(
         "id", "piece", "season", "episode", "character", "text", "clean_speaker"
     )
@@ -84,7 +86,7 @@ def conditional_flags(spark: SparkSession, folder: str, main: int = 10) -> DataF
     tables = Tables(spark, folder)
     credits = tables.credits()
     board = speakers.leaderboard(speakers.rank_speakers(speakers.count_speakers(speakers.named_speakers(credits))), main)
-    per_episode = presence.lines_per_episode(credits)
+    per_episode = materialize(presence.lines_per_episode(credits), "lines_per_episode")
     absences = presence.speaker_absences(per_episode.select("season", "episode").distinct(), per_episode)
     joined = board.join(absences, "clean_speaker", "left")
     absent = F.when(F.col("episodes_with_no_lines") > 0, 1).otherwise(0).cast("int")
@@ -111,9 +113,9 @@ def long_label_audit(spark: SparkSession, folder: str, max_length: int = 20) ->
 
 def alias_usage_audit(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
-    return speakers.alias_usage(tables.aliases(), _resolved(tables))
+    return speakers.alias_usage(tables.aliases, _resolved(tables))
 
 
 def load_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """The alias table with null targets read as ''; fails when an alias key repeats."""
-    return Tables(spark, folder).aliases()
+    return Tables(spark, folder).aliases

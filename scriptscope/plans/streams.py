@@ -29,7 +29,7 @@ def speaker_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
         f"{run}/lines",
         f"{run}/deltas",
         f"{run}/quarantine",
-        Tables(spark, folder).aliases(),
+        Tables(spark, folder).aliases,
         f"{run}/checkpoint",
     )
     query.awaitTermination()

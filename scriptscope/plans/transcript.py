@@ -40,11 +40,10 @@ def transcript_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Dense line numbers 1..N in id order."""
-    lines = Tables(spark, folder).lines()
-    ids = lines.select("id")
+    ids = Tables(spark, folder, ()).lines
     return sequence_numbers(ids, [F.col("id").asc()], "line_number").select("id", "line_number")
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
     columns = ("season", "episode", "character", "text", "text_w_direction")
-    return Tables(spark, folder).lines(*columns).select("id", *columns)
+    return Tables(spark, folder, columns).lines.select("id", *columns)

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scriptscope.operators import log_odds, words
-from scriptscope.plans.inputs import Tables
+from scriptscope.plans.inputs import EPISODE_COLUMNS, LABEL_COLUMNS, Tables
 from scriptscope.plans.writers import _writers, top_features
 
 TOKEN_COLUMNS = ("id", "piece", "season", "episode", "word", "n")
+TEXT_COLUMNS = (*LABEL_COLUMNS, "text")
+WRITER_TEXT_COLUMNS = (*TEXT_COLUMNS, *EPISODE_COLUMNS)
 
 
 def _tokens(tables: Tables, credits: DataFrame | None = None) -> DataFrame:
@@ -22,16 +24,16 @@ def _kept(tables: Tables, credits: DataFrame | None = None) -> DataFrame:
 
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
-    return _tokens(Tables(spark, folder)).select(*TOKEN_COLUMNS)
+    return _tokens(Tables(spark, folder, TEXT_COLUMNS)).select(*TOKEN_COLUMNS)
 
 
 def drop_stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, TEXT_COLUMNS)
     return words.drop_stop_words(_tokens(tables), tables.stop_words()).select(*TOKEN_COLUMNS)
 
 
 def drop_filler(spark: SparkSession, folder: str) -> DataFrame:
-    return _kept(Tables(spark, folder)).select(*TOKEN_COLUMNS)
+    return _kept(Tables(spark, folder, TEXT_COLUMNS)).select(*TOKEN_COLUMNS)
 
 
 def _pairs(tables: Tables, kept: DataFrame) -> DataFrame:
@@ -39,12 +41,12 @@ def _pairs(tables: Tables, kept: DataFrame) -> DataFrame:
 
 
 def words_with_writers(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
     return _pairs(tables, _kept(tables))
 
 
 def writer_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
     return words.writer_word_counts(_pairs(tables, _kept(tables)))
 
 
@@ -58,7 +60,7 @@ def writer_distinctive_words(
     spark: SparkSession, folder: str, chosen: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
     """For each chosen writer (default all), the ``k`` words that most set it apart."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
     return _distinctive(tables, _kept(tables), chosen, k)
 
 
@@ -66,7 +68,7 @@ def writer_distinctive_words_no_names(
     spark: SparkSession, folder: str, chosen: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
     """As ``writer_distinctive_words`` with the words of speaker names removed as well."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
     credits = tables.credits("text")
     kept = _kept(tables, credits).join(words.speaker_name_words(credits), "word", "left_anti")
     return _distinctive(tables, kept, chosen, k)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptscope.operators import log_odds, presence, speakers, writers
-from scriptscope.plans.inputs import Tables
+from scriptscope.plans.inputs import LABEL_COLUMNS, Tables
 
 EPISODE_COLUMNS = writers.EPISODE_COLUMNS
+# Line columns of jobs that pair credits with episode writers.
+WRITER_LINE_COLUMNS = (*LABEL_COLUMNS, *EPISODE_COLUMNS)
 
 
 def _metadata(tables: Tables) -> DataFrame:
-    return writers.episode_metadata(tables.lines(*EPISODE_COLUMNS))
+    return writers.episode_metadata(tables.lines)
 
 
 def _writers(tables: Tables) -> DataFrame:
@@ -22,20 +24,20 @@ def _writers(tables: Tables) -> DataFrame:
 
 
 def episode_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    return _metadata(Tables(spark, folder))
+    return _metadata(Tables(spark, folder, EPISODE_COLUMNS))
 
 
 def explode_writers(spark: SparkSession, folder: str) -> DataFrame:
-    return _writers(Tables(spark, folder))
+    return _writers(Tables(spark, folder, EPISODE_COLUMNS))
 
 
 def writer_episode_lines(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
     return writers.writer_episode_lines(_writers(tables), presence.lines_per_episode(tables.credits()))
 
 
 def lines_with_writers(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
     return writers.lines_with_writers(tables.credits(), _writers(tables))
 
 
@@ -45,7 +47,7 @@ def _writer_speaker_counts(tables: Tables) -> DataFrame:
 
 
 def writer_speaker_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _writer_speaker_counts(Tables(spark, folder))
+    return _writer_speaker_counts(Tables(spark, folder, WRITER_LINE_COLUMNS))
 
 
 def _scored(tables: Tables) -> DataFrame:
@@ -54,7 +56,7 @@ def _scored(tables: Tables) -> DataFrame:
 
 def weighted_log_odds(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted log-odds of each speaker for each writer, over all writers and speakers."""
-    return _scored(Tables(spark, folder))
+    return _scored(Tables(spark, folder, WRITER_LINE_COLUMNS))
 
 
 def most_credited_writers(counts: DataFrame, how_many: int = 4) -> DataFrame:
@@ -78,7 +80,7 @@ def selected_writers(
 
     Without a list, the four writers with the most credits are chosen.
     """
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
     counts = _writer_speaker_counts(tables)
     scored = log_odds.weighted_log_odds(counts, "writer", "clean_speaker")
     # The limit bounds the chosen table to a few rows, so the semi join broadcasts it.
@@ -87,12 +89,12 @@ def selected_writers(
 
 
 def top_k_per_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    top = log_odds.top_k_per_group(_scored(Tables(spark, folder)), "writer", k)
+    top = log_odds.top_k_per_group(_scored(Tables(spark, folder, WRITER_LINE_COLUMNS)), "writer", k)
     return top.select("writer", "clean_speaker", "n", log_odds.SCORE, "rank")
 
 
 def order_within_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    top = log_odds.top_k_per_group(_scored(Tables(spark, folder)), "writer", k)
+    top = log_odds.top_k_per_group(_scored(Tables(spark, folder, WRITER_LINE_COLUMNS)), "writer", k)
     placed = log_odds.order_within_group(top, "writer", "clean_speaker")
     return placed.select("writer", "clean_speaker", log_odds.SCORE, "position")
 
@@ -110,7 +112,7 @@ def writer_speaker_affinity(
     spark: SparkSession, folder: str, chosen: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
     """For each chosen writer (default all), the ``k`` speakers it writes most distinctively for."""
-    return top_features(_scored(Tables(spark, folder)), "clean_speaker", chosen, k)
+    return top_features(_scored(Tables(spark, folder, WRITER_LINE_COLUMNS)), "clean_speaker", chosen, k)
 
 
 def season_speaker_log_odds(spark: SparkSession, folder: str) -> DataFrame:
