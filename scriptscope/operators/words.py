@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scriptscope.functions.tokens import word_tokens
 from scriptscope.operators.joins import outer_pairs
+from scriptscope.operators.reuse import materialize
 from scriptscope.operators.speakers import is_named
 
 # Filler words left out of the word analyses.
@@ -52,7 +53,11 @@ def words_with_writers(writers: DataFrame, tokens: DataFrame) -> DataFrame:
     no kept word gives one row with word null and n its copies; words of an episode with no
     writer row give writer null.
     """
-    per_episode = tokens.groupBy("season", "episode", "word").agg(F.sum("n").alias("_occ"))
+    # Stored once: the outer pairing reads it twice (join and episodes present), and recomputing
+    # it would tokenize the whole text a second time.
+    per_episode = materialize(
+        tokens.groupBy("season", "episode", "word").agg(F.sum("n").alias("_occ")), "episode_words"
+    )
     table = writers.select("season", "episode", "writer", F.col("n").alias("_copies"))
     paired = outer_pairs(per_episode, table, ["season", "episode"])
     n = F.coalesce(F.col("_copies"), F.lit(1)) * F.coalesce(F.col("_occ"), F.lit(1))
