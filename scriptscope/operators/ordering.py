@@ -4,6 +4,11 @@ A global ``row_number()`` window moves every row into one task. Here the rows ar
 range-partitioned on the order key and sorted within each range; each row's position is the
 number of rows in earlier ranges (a running sum over one count per range, a table whose size is
 the number of partitions) plus its place inside its own range.
+
+The range bounds come from a sample of the input, and the input order after a shuffle varies
+between runs, so two evaluations of the same plan can cut the ranges differently. The tagged
+rows are therefore written once and both the range sizes and the positions are read from that
+stored copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scriptscope.operators.reuse import materialize
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits and the row's
 # place inside the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -28,10 +35,13 @@ def sequence_numbers(
     spark = df.sparkSession
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(count, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_range"),
-        F.monotonically_increasing_id().alias("_row_id"),
+    tagged = materialize(
+        ranged.select(
+            "*",
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().alias("_row_id"),
+        ),
+        "ranked_rows",
     )
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
