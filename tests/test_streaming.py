@@ -42,7 +42,7 @@ def test_upsert_stream_survives_restarts_and_late_rows(spark, odd_dir):
 def test_counts_stream_retracts_corrected_lines(spark, odd_dir):
     run = tempfile.mkdtemp(prefix="run-")
     landing = f"{run}/landing"
-    aliases = Tables(spark, odd_dir).aliases()
+    aliases = Tables(spark, odd_dir).aliases
     for chunks in DELIVERIES:
         deliver(spark, odd_dir, landing, chunks)
         stream = transcript_stream(spark, landing, max_files_per_trigger=1)
@@ -60,7 +60,7 @@ def test_replayed_batch_counts_once(spark, odd_dir):
 
     run = tempfile.mkdtemp(prefix="run-")
     tables = Tables(spark, odd_dir)
-    update = SpeakerCountUpdate(f"{run}/lines", f"{run}/deltas", f"{run}/quarantine", tables.aliases())
+    update = SpeakerCountUpdate(f"{run}/lines", f"{run}/deltas", f"{run}/quarantine", tables.aliases)
     raw = tables.raw_lines()
     first, second = raw.randomSplit([0.5, 0.5], seed=7)
     update(first, 0)
