@@ -218,9 +218,20 @@ def ratio_column() -> Column:
     return guarded_ratio(F.col("positive_lines"), F.col("negative_lines")).alias("sentiment_ratio")
 
 
-def sentiment_profile(counts: DataFrame) -> DataFrame:
+def label_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: scored rows in total and per label (MIXED only in the total)."""
+    label = F.col("sentiment")
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_if(label == "POSITIVE").alias("positive_lines"),
+        F.count_if(label == "NEUTRAL").alias("neutral_lines"),
+        F.count_if(label == "NEGATIVE").alias("negative_lines"),
+    )
+
+
+def sentiment_profile(counts: DataFrame, key: str = "clean_speaker") -> DataFrame:
     return counts.select(
-        "clean_speaker",
+        key,
         "total_lines",
         "positive_lines",
         "neutral_lines",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators import sentiment
+from scriptscope.operators import sentiment, writers
 from scriptscope.operators.audits import score_coverage
 from scriptscope.operators.ordering import sequence_numbers
-from scriptscope.plans.inputs import Tables
+from scriptscope.plans.inputs import EPISODE_COLUMNS, Tables
 from scriptscope.sources.scores import (
     append_score_table,
     invalid_scores,
@@ -149,6 +149,30 @@ def sentiment_ranking(spark: SparkSession, folder: str, more_than: int = 500) ->
     )
 
 
+def writer_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of the lines of each writer's episodes: scored lines, label counts, shares and
+    positive-to-negative ratio per writer.
+
+    Each current line with a saved label counts once, whoever speaks it; every co-writer of the
+    episode gets full credit, and an episode listed twice in its metadata counts twice. Labels
+    are counted per episode first, so the join pairs a few writer rows with one row per episode.
+    """
+    tables = Tables(spark, folder, EPISODE_COLUMNS)
+    scores = tables.scores().where(F.col("sentiment").isNotNull()).select("id", "sentiment")
+    scored = tables.lines.select("id", "season", "episode").join(scores, "id", "inner")
+    per_episode = sentiment.label_counts(scored, ["season", "episode"])
+    episode_writers = writers.explode_writers(writers.episode_metadata(tables.lines))
+    paired = per_episode.join(episode_writers, ["season", "episode"], "inner")
+    copies = F.col("n")
+    totals = paired.groupBy("writer").agg(
+        *[
+            F.sum(copies * F.col(c)).cast("bigint").alias(c)
+            for c in ("total_lines", "positive_lines", "neutral_lines", "negative_lines")
+        ]
+    )
+    return sentiment.sentiment_profile(totals, "writer")
+
+
 def score_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder, ())
     return score_coverage(tables.lines, tables.raw_scores())
