@@ -13,17 +13,20 @@ ALIAS_CSV_SCHEMA = "alias_speaker_name string, correct_name string"
 def load_aliases(raw: DataFrame) -> DataFrame:
     """Aliases with a null target read as '' and a ``suppressed`` flag.
 
-    A repeated alias key fails the job: the check is a scalar subquery evaluated with the plan,
-    and any row raises the error when a key occurs twice, so no result is returned.
+    A repeated alias key fails the job: rows are grouped by key, and a key with more than one
+    row raises an error when the plan runs, so no result is returned. The grouping runs over
+    the small alias table only, in the same plan that broadcasts it.
     """
     require_columns(raw, ALIAS_COLUMNS, "speaker_aliases")
-    repeats = raw.groupBy("alias_speaker_name").agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).scalar()
+    per_key = raw.groupBy("alias_speaker_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("correct_name").alias("correct_name")
+    )
     key = F.when(
-        F.coalesce(repeats, F.lit(0)) > 1,
+        F.col("_rows") > 1,
         F.raise_error(F.lit("speaker alias table repeats an alias_speaker_name")),
     ).otherwise(F.col("alias_speaker_name"))
     target = F.coalesce(F.col("correct_name"), F.lit(""))
-    return raw.select(
+    return per_key.select(
         key.cast("string").alias("alias_speaker_name"),
         target.alias("correct_name"),
         (target == "").alias("suppressed"),
