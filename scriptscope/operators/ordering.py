@@ -32,9 +32,11 @@ def sequence_numbers(
 
     ``order`` must be total (a unique key), so the numbering is deterministic.
     """
-    spark = df.sparkSession
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    # Without a fixed count, adaptive execution may merge neighbouring small ranges, which
+    # keeps them in order.
+    ranged = (
+        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ).sortWithinPartitions(*order)
     tagged = materialize(
         ranged.select(
             "*",

@@ -25,11 +25,15 @@ def work_root(spark: SparkSession) -> str:
     the checkpoint directory; on a cluster a missing setting is an error, since a folder local
     to the driver would not be seen by the executors.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if sc is None or not master.startswith("local"):
         raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="scriptscope-"))
     return sc.getCheckpointDir().rstrip("/")
