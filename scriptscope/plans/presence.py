@@ -12,10 +12,12 @@ from scriptscope.plans.inputs import Tables
 
 
 def episode_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every episode with at least one current line, and its line count."""
     return presence.episode_list(Tables(spark, folder, ("season", "episode")).lines)
 
 
 def lines_per_episode(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits per speaker and episode, suppressed and missing names included."""
     return presence.lines_per_episode(Tables(spark, folder).credits())
 
 
@@ -37,14 +39,17 @@ def _absences(tables: Tables) -> DataFrame:
 
 
 def speaker_absences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named speaker: episodes in which it has no credit."""
     return _absences(Tables(spark, folder))
 
 
 def support_threshold(spark: SparkSession, folder: str, below: int = 185) -> DataFrame:
+    """Named speakers absent from fewer than ``below`` episodes."""
     return presence.below_limit(_absences(Tables(spark, folder)), below)
 
 
 def absence_histogram(spark: SparkSession, folder: str, width: int = 10) -> DataFrame:
+    """Named speakers per right-closed bin of ``width`` absences."""
     return presence.right_closed_histogram(
         _absences(Tables(spark, folder)), "episodes_with_no_lines", width
     )

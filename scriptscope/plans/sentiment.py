@@ -90,10 +90,12 @@ def _credit_scores(tables: Tables) -> DataFrame:
 
 
 def lines_with_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credit with its line's saved score, and scores without a line."""
     return _credit_scores(Tables(spark, folder))
 
 
 def scored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits whose line has a saved sentiment label."""
     return sentiment.scored_only(_credit_scores(Tables(spark, folder)))
 
 
@@ -106,14 +108,17 @@ def _counts(tables: Tables) -> DataFrame:
 
 
 def sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named speaker: scored credits in total and per label."""
     return _counts(Tables(spark, folder))
 
 
 def sentiment_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named speaker: positive, negative and neutral shares of its scored credits."""
     return _counts(Tables(spark, folder)).select("clean_speaker", *sentiment.share_columns())
 
 
 def sentiment_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named speaker: positive over negative credits, defined for zero denominators."""
     return _counts(Tables(spark, folder)).select("clean_speaker", sentiment.ratio_column())
 
 
@@ -127,6 +132,7 @@ def speaker_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_by_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiled speakers with a position by rising positive-to-negative ratio."""
     profile = _profile(Tables(spark, folder))
     order = [F.col("sentiment_ratio").asc_nulls_last(), F.col("clean_speaker").asc()]
     return sequence_numbers(profile, order, "position").select(
@@ -174,6 +180,7 @@ def writer_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids where saved scores and current lines do not match one to one, with the reason."""
     tables = Tables(spark, folder, ())
     return score_coverage(tables.lines, tables.raw_scores())
 

@@ -18,34 +18,41 @@ def _resolved(tables: Tables) -> DataFrame:
 
 
 def fold_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current line's label and its lower-cased form."""
     return speakers.folded_labels(Tables(spark, folder, ("character",)).lines)
 
 
 def unify_separators(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current line's label with shared-label separators rewritten to commas."""
     return speakers.unified_labels(Tables(spark, folder, ("character",)).lines)
 
 
 def explode_speakers(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw credit per comma-separated piece of each unified label."""
     exploded = speakers.explode_speakers(Tables(spark, folder).lines)
     return exploded.select("id", "piece", "season", "episode", "raw_speaker")
 
 
 def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw credit with its punctuation deleted."""
     exploded = speakers.explode_speakers(Tables(spark, folder).lines)
     return speakers.with_stripped(exploded).select("id", "piece", "raw_speaker", "stripped")
 
 
 def squish_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Each punctuation-free credit trimmed, inner white space collapsed to one space."""
     exploded = speakers.explode_speakers(Tables(spark, folder).lines)
     squished = speakers.with_squished(speakers.with_stripped(exploded))
     return squished.select("id", "piece", "stripped", "squished")
 
 
 def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each squished credit name replaced by its alias target, with a matched flag."""
     return _resolved(Tables(spark, folder)).select("id", "piece", "squished", "resolved", "matched")
 
 
 def title_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct resolved name and its title-cased display form."""
     resolved = _resolved(Tables(spark, folder)).where(F.col("resolved").isNotNull())
     distinct = resolved.select("resolved").distinct()
     return distinct.select("resolved", speakers.title_case(F.col("resolved")).alias("titled"))
@@ -58,6 +65,7 @@ def clean_speakers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def named_speakers(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits that name a speaker (neither suppressed, empty nor missing)."""
     credits = Tables(spark, folder, (*LABEL_COLUMNS, "text")).credits("text")
     return speakers.named_speakers(credits).select(
         "id", "piece", "season", "episode", "character", "text", "clean_speaker"
@@ -69,10 +77,12 @@ def _counts(tables: Tables) -> DataFrame:
 
 
 def speaker_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits per named speaker."""
     return _counts(Tables(spark, folder))
 
 
 def rank_speakers(spark: SparkSession, folder: str) -> DataFrame:
+    """Named speakers numbered by falling credits, ties by binary name order."""
     return speakers.rank_speakers(_counts(Tables(spark, folder)))
 
 
@@ -94,24 +104,29 @@ def conditional_flags(spark: SparkSession, folder: str, main: int = 10) -> DataF
 
 
 def speaker_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: distinct raw labels, distinct named speakers, credits and lines."""
     return speakers.cardinality(Tables(spark, folder).credits()).select(
         "raw_labels", "named_speakers", "credits", "lines"
     )
 
 
 def approx_speaker_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """As speaker_cardinality for labels and speakers, estimated by HyperLogLog++ sketches."""
     return speakers.approximate_cardinality(Tables(spark, folder).credits())
 
 
 def label_cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned name: distinct raw labels merged into it, its credits and its lines."""
     return speakers.cleaning_summary(Tables(spark, folder).credits())
 
 
 def long_label_audit(spark: SparkSession, folder: str, max_length: int = 20) -> DataFrame:
+    """Credits whose cleaned name is longer than ``max_length`` characters, for review."""
     return speakers.long_labels(Tables(spark, folder).credits(), max_length)
 
 
 def alias_usage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per alias: credits it rewrote, and whether cleaning can ever produce its key."""
     tables = Tables(spark, folder)
     return speakers.alias_usage(tables.aliases, _resolved(tables))
 

@@ -35,6 +35,7 @@ def ingest_transcript(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transcript_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row summarising the raw load: rows, replays, corrected ids, invalid rows, current lines and null labels and texts."""
     return load_report(Tables(spark, folder).raw_lines(["character", "text"]))
 
 
@@ -45,5 +46,6 @@ def number_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines with only the columns the speaker analyses use."""
     columns = ("season", "episode", "character", "text", "text_w_direction")
     return Tables(spark, folder, columns).lines.select("id", *columns)

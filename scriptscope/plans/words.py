@@ -24,15 +24,18 @@ def _kept(tables: Tables, credits: DataFrame | None = None) -> DataFrame:
 
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-case words per credit with their occurrence counts."""
     return _tokens(Tables(spark, folder, TEXT_COLUMNS)).select(*TOKEN_COLUMNS)
 
 
 def drop_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens whose word is in no stop-word list."""
     tables = Tables(spark, folder, TEXT_COLUMNS)
     return words.drop_stop_words(_tokens(tables), tables.stop_words()).select(*TOKEN_COLUMNS)
 
 
 def drop_filler(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop-word-free tokens without the filler words."""
     return _kept(Tables(spark, folder, TEXT_COLUMNS)).select(*TOKEN_COLUMNS)
 
 
@@ -41,11 +44,13 @@ def _pairs(tables: Tables, kept: DataFrame) -> DataFrame:
 
 
 def words_with_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept words per episode paired with the episode's co-writers, both sides kept."""
     tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
     return _pairs(tables, _kept(tables))
 
 
 def writer_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept word occurrences per writer and word."""
     tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
     return words.writer_word_counts(_pairs(tables, _kept(tables)))
 

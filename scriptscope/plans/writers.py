@@ -24,19 +24,23 @@ def _writers(tables: Tables) -> DataFrame:
 
 
 def episode_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct episode attribute rows of the current lines, with their line counts."""
     return _metadata(Tables(spark, folder, EPISODE_COLUMNS))
 
 
 def explode_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per episode and co-writer piece, with its copy count."""
     return _writers(Tables(spark, folder, EPISODE_COLUMNS))
 
 
 def writer_episode_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode co-writers paired with the episode's per-speaker credit counts, both sides kept."""
     tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
     return writers.writer_episode_lines(_writers(tables), presence.lines_per_episode(tables.credits()))
 
 
 def lines_with_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credit paired with every co-writer of its episode."""
     tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
     return writers.lines_with_writers(tables.credits(), _writers(tables))
 
@@ -47,6 +51,7 @@ def _writer_speaker_counts(tables: Tables) -> DataFrame:
 
 
 def writer_speaker_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits per writer and speaker, each co-writer counted fully."""
     return _writer_speaker_counts(Tables(spark, folder, WRITER_LINE_COLUMNS))
 
 
@@ -89,11 +94,13 @@ def selected_writers(
 
 
 def top_k_per_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each writer's ``k`` highest-scoring speakers by weighted log-odds, ties kept, with rank."""
     top = log_odds.top_k_per_group(_scored(Tables(spark, folder, WRITER_LINE_COLUMNS)), "writer", k)
     return top.select("writer", "clean_speaker", "n", log_odds.SCORE, "rank")
 
 
 def order_within_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each writer's top speakers with a display position by rising score."""
     top = log_odds.top_k_per_group(_scored(Tables(spark, folder, WRITER_LINE_COLUMNS)), "writer", k)
     placed = log_odds.order_within_group(top, "writer", "clean_speaker")
     return placed.select("writer", "clean_speaker", log_odds.SCORE, "position")
