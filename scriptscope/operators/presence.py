@@ -66,3 +66,31 @@ def right_closed_histogram(values: DataFrame, column: str, width: int = 10) -> D
         (bin_lo + F.lit(width)).cast("bigint").alias("bin_hi"),
         F.coalesce(F.col("speakers"), F.lit(0)).cast("bigint").alias("speakers"),
     )
+
+
+def presence_span(episodes: DataFrame, per_episode: DataFrame) -> DataFrame:
+    """Per named speaker: episodes present and absent, and its first and last episode.
+
+    Built from the sparse per-episode counts, so its cost follows the credits, not the number
+    of episode and speaker pairs.
+    """
+    total = episodes.agg(F.count(F.lit(1))).scalar()
+    at = F.struct(F.col("season"), F.col("episode"))
+    spans = (
+        per_episode.where(is_named(F.col("clean_speaker")))
+        .groupBy("clean_speaker")
+        .agg(
+            F.count(F.lit(1)).alias("episodes_present"),
+            F.min(at).alias("_first"),
+            F.max(at).alias("_last"),
+        )
+    )
+    return spans.select(
+        "clean_speaker",
+        F.col("episodes_present").cast("bigint").alias("episodes_present"),
+        (total - F.col("episodes_present")).cast("bigint").alias("episodes_with_no_lines"),
+        F.col("_first.season").alias("first_season"),
+        F.col("_first.episode").alias("first_episode"),
+        F.col("_last.season").alias("last_season"),
+        F.col("_last.episode").alias("last_episode"),
+    )

@@ -61,3 +61,12 @@ def absence_distribution(
     """Histogram of absences of the speakers absent from fewer than ``below`` episodes."""
     kept = presence.below_limit(_absences(Tables(spark, folder)), below)
     return presence.right_closed_histogram(kept, "episodes_with_no_lines", width)
+
+
+def speaker_presence_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per named speaker: episodes present and absent, and its first and last episode."""
+    per_episode = materialize(
+        presence.lines_per_episode(Tables(spark, folder).credits()), "lines_per_episode"
+    )
+    episodes = per_episode.select("season", "episode").distinct()
+    return presence.presence_span(episodes, per_episode)
