@@ -8,16 +8,15 @@ from scriptscope.plans.inputs import Tables
 from scriptscope.sources.storage import new_folder
 from scriptscope.streaming.counts import run_counts, running_counts
 from scriptscope.streaming.source import table_stream
-from scriptscope.streaming.upsert import current_table, run_upsert
+from scriptscope.streaming.upsert import await_all, current_table, run_upsert
 
 
 def transcript_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the transcript into a curated lines table, upserting by id; returns the table."""
     run = new_folder(spark, "upsert_stream")
-    query = run_upsert(
-        table_stream(spark, folder), f"{run}/lines", f"{run}/quarantine", f"{run}/checkpoint"
+    await_all(
+        run_upsert(table_stream(spark, folder), f"{run}/lines", f"{run}/quarantine", f"{run}/checkpoint")
     )
-    query.awaitTermination()
     return current_table(spark, f"{run}/lines")
 
 

@@ -1,9 +1,12 @@
 """Upsert streamed transcript rows by id into a curated lines table.
 
-The table holds row versions partitioned by ``batch_id``; a batch appends, per id, its latest
-valid row when that row is newer than every stored version of the id. Late and replayed rows
-therefore never enter it, and the current table is the newest stored version of each id.
-Invalid rows go to a quarantine table.
+The newest valid version of every id lives in the stream's state store: a streaming
+aggregation by id keeps ``max_by(row, ingested_at)``, so a late or replayed row never replaces a
+newer one, and each micro-batch costs state lookups for the ids it touches only. In update mode
+every batch emits those ids with their newest version, which ``foreachBatch`` appends to the
+lines table partitioned by ``batch_id``; the current table is the newest stored version per id.
+Invalid rows stream to a quarantine table through Spark's exactly-once file sink. For large
+state, run the stream with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators.lines import LINE_COLUMNS, current_lines, invalid_lines
+from scriptscope.operators.lines import LINE_COLUMNS, current_lines, invalid_lines, is_valid_line
 from scriptscope.streaming.source import TRANSCRIPT_SCHEMA
 
 
@@ -48,25 +51,48 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-class LineUpsert:
-    """``foreachBatch`` function upserting each micro-batch into ``table``."""
+def newest_versions(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: per id, the newest valid row seen so far."""
+    carried = [c for c in LINE_COLUMNS if c != "id"]
+    latest = stream.where(is_valid_line()).groupBy("id").agg(
+        F.max_by(F.struct(*carried), F.col("ingested_at")).alias("_row")
+    )
+    return latest.select("id", *[F.col(f"_row.{c}").alias(c) for c in carried])
+
+
+class StoreVersions:
+    """``foreachBatch`` function appending each batch's updated versions to ``table``."""
 
-    def __init__(self, table: str, quarantine: str):
+    def __init__(self, table: str):
         self.table = table
-        self.quarantine = quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(invalid_lines(batch), self.quarantine, batch_id)
-        append_batch(fresh_versions(batch, self.table, batch_id), self.table, batch_id)
+        append_batch(batch, self.table, batch_id)
 
 
 def run_upsert(
     stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True
-):
-    """Start the upsert query; with ``available_now`` it stops once the input is consumed."""
-    writer = stream.writeStream.foreachBatch(LineUpsert(table, quarantine)).option(
-        "checkpointLocation", checkpoint
+) -> list:
+    """Start the upsert and quarantine queries (checkpoints under ``checkpoint``); with
+    ``available_now`` both stop once the input is consumed."""
+    upsert = (
+        newest_versions(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(StoreVersions(table))
+        .option("checkpointLocation", f"{checkpoint}/upsert")
+    )
+    rejected = (
+        invalid_lines(stream)
+        .writeStream.format("parquet")
+        .option("path", quarantine)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
     )
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        upsert = upsert.trigger(availableNow=True)
+        rejected = rejected.trigger(availableNow=True)
+    return [upsert.start(), rejected.start()]
+
+
+def await_all(queries: list) -> None:
+    for query in queries:
+        query.awaitTermination()

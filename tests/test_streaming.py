@@ -12,7 +12,7 @@ from scriptscope.plans import speakers, transcript
 from scriptscope.plans.inputs import Tables
 from scriptscope.streaming.counts import run_counts, running_counts
 from scriptscope.streaming.source import transcript_stream
-from scriptscope.streaming.upsert import current_table, run_upsert
+from scriptscope.streaming.upsert import await_all, current_table, run_upsert
 from tests.compare import assert_same_rows, rows_of_spark
 
 # Chunks of the transcript in load order, delivered out of order over three runs.
@@ -33,10 +33,15 @@ def test_upsert_stream_survives_restarts_and_late_rows(spark, odd_dir):
     for chunks in DELIVERIES:
         deliver(spark, odd_dir, landing, chunks)
         stream = transcript_stream(spark, landing, max_files_per_trigger=1)
-        run_upsert(stream, f"{run}/lines", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
+        await_all(run_upsert(stream, f"{run}/lines", f"{run}/quarantine", f"{run}/checkpoint"))
     result = current_table(spark, f"{run}/lines")
     expected = transcript.ingest_transcript(spark, odd_dir).drop("versions")
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected.select(*result.columns)), "upsert")
+    rejected = spark.read.parquet(f"{run}/quarantine")
+    raw = Tables(spark, odd_dir).raw_lines()
+    from scriptscope.operators.lines import invalid_lines
+
+    assert rejected.count() == invalid_lines(raw).count()
 
 
 def test_counts_stream_retracts_corrected_lines(spark, odd_dir):
