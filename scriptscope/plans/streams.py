@@ -23,13 +23,13 @@ def transcript_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the transcript and keep credit counts per named speaker; returns the counts."""
     run = new_folder(spark, "counts_stream")
-    query = run_counts(
-        table_stream(spark, folder),
-        f"{run}/lines",
-        f"{run}/deltas",
-        f"{run}/quarantine",
-        Tables(spark, folder).aliases,
-        f"{run}/checkpoint",
+    await_all(
+        run_counts(
+            table_stream(spark, folder),
+            f"{run}/deltas",
+            f"{run}/quarantine",
+            Tables(spark, folder).aliases,
+            f"{run}/checkpoint",
+        )
     )
-    query.awaitTermination()
     return running_counts(spark, f"{run}/deltas")

@@ -1,48 +1,81 @@
 """Running credit counts per named speaker over a stream of transcript rows.
 
-Each batch finds the lines it changes (ids with a newer version), retracts the credits of their
-previous stored versions and adds the credits of the new ones. The net change per speaker is
-appended to a delta table; the counts are the sums of the deltas.
+Labels are cleaned in Spark (split, strip, squish, alias join against the static alias table,
+title-case). A stateful operator keyed by line id then keeps, per line, its newest
+``ingested_at`` and the named speakers credited by that version. When a newer version
+arrives it emits -1 for each speaker of the old version and +1 for each of the new; older or
+replayed versions emit nothing. ``foreachBatch`` sums the changes per speaker and appends them
+to a table partitioned by ``batch_id``; the counts are the sums of those deltas.
+
+Spark's state store makes the per-line state exactly-once across restarts. A replayed batch
+recomputes the same deltas from the same state, and readers keep one row per (batch,
+speaker).
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from scriptscope.operators.lines import invalid_lines, is_valid_line
+from scriptscope.operators.speakers import clean_speakers
+from scriptscope.streaming.upsert import append_batch
+
+DELTA_SCHEMA = "clean_speaker string, delta bigint"
+LINE_STATE_SCHEMA = "ingested_at timestamp, speakers array<string>"
+
+
+def _named(speakers: pd.Series) -> list[str]:
+    return [s for s in speakers if isinstance(s, str) and s != ""]
+
 
-from scriptscope.operators.lines import LINE_COLUMNS, current_lines, invalid_lines
-from scriptscope.operators.speakers import clean_speakers, is_named
-from scriptscope.streaming.upsert import append_batch, fresh_versions, stored_versions
+def line_credit_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per line id: retract the old version's credits and add the new version's, if newer."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows["ingested_at"].max()
+    if state.exists:
+        stored_at, stored_speakers = state.get
+        if pd.Timestamp(stored_at) >= pd.Timestamp(newest):
+            return
+        old = list(stored_speakers)
+    else:
+        old = []
+    version = rows[rows["ingested_at"] == newest].drop_duplicates(["piece"]).sort_values("piece")
+    new = _named(version["clean_speaker"])
+    state.update((pd.Timestamp(newest).to_pydatetime(), new))
+    changes = [(s, -1) for s in old] + [(s, 1) for s in new]
+    if changes:
+        yield pd.DataFrame(changes, columns=["clean_speaker", "delta"])
 
 
-def credit_deltas(lines: DataFrame, aliases: DataFrame, sign: int) -> DataFrame:
-    credits = clean_speakers(lines, aliases).where(is_named(F.col("clean_speaker")))
-    return credits.select("clean_speaker", F.lit(sign).cast("bigint").alias("delta"))
+def credit_changes(stream: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Stream of (clean_speaker, +1/-1) changes as line versions supersede each other."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    lines = stream.where(is_valid_line()).select("id", "season", "episode", "character", "ingested_at")
+    credits = clean_speakers(lines, aliases, keep=("ingested_at",)).select(
+        "id", "ingested_at", "piece", "clean_speaker"
+    )
+    return credits.groupBy("id").applyInPandasWithState(
+        line_credit_changes, DELTA_SCHEMA, LINE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
 
-class SpeakerCountUpdate:
-    """``foreachBatch`` function keeping ``lines`` (as in the upsert job) and ``deltas``."""
+class StoreDeltas:
+    """``foreachBatch`` function appending each batch's net change per speaker."""
 
-    def __init__(self, lines: str, deltas: str, quarantine: str, aliases: DataFrame):
-        self.lines = lines
+    def __init__(self, deltas: str):
         self.deltas = deltas
-        self.quarantine = quarantine
-        self.aliases = aliases
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = fresh_versions(batch, self.lines, batch_id)
-        previous = current_lines(
-            stored_versions(spark, self.lines, batch_id).select(*LINE_COLUMNS), LINE_COLUMNS
-        ).join(fresh.select("id"), "id", "left_semi")
-        change = credit_deltas(fresh, self.aliases, 1).unionByName(
-            credit_deltas(previous, self.aliases, -1)
-        )
-        net = change.groupBy("clean_speaker").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+        net = batch.groupBy("clean_speaker").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
         append_batch(net, self.deltas, batch_id)
-        append_batch(invalid_lines(batch), self.quarantine, batch_id)
-        append_batch(fresh, self.lines, batch_id)
 
 
 def running_counts(spark: SparkSession, deltas: str) -> DataFrame:
@@ -58,15 +91,26 @@ def running_counts(spark: SparkSession, deltas: str) -> DataFrame:
 
 def run_counts(
     stream: DataFrame,
-    lines: str,
     deltas: str,
     quarantine: str,
     aliases: DataFrame,
     checkpoint: str,
     available_now: bool = True,
-):
-    update = SpeakerCountUpdate(lines, deltas, quarantine, aliases)
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+) -> list:
+    """Start the counting and quarantine queries (checkpoints under ``checkpoint``)."""
+    counting = (
+        credit_changes(stream, aliases)
+        .writeStream.outputMode("append")
+        .foreachBatch(StoreDeltas(deltas))
+        .option("checkpointLocation", f"{checkpoint}/counts")
+    )
+    rejected = (
+        invalid_lines(stream)
+        .writeStream.format("parquet")
+        .option("path", quarantine)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+    )
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        counting = counting.trigger(availableNow=True)
+        rejected = rejected.trigger(availableNow=True)
+    return [counting.start(), rejected.start()]

@@ -35,18 +35,6 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     return current_lines(stored_versions(spark, table).select(*LINE_COLUMNS), LINE_COLUMNS)
 
 
-def fresh_versions(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Per id, the batch's latest valid row if it is newer than the id's stored versions."""
-    newest = current_lines(batch, LINE_COLUMNS)
-    stored = (
-        stored_versions(batch.sparkSession, table, batch_id)
-        .groupBy("id")
-        .agg(F.max("ingested_at").alias("_stored_at"))
-    )
-    newer = F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at"))
-    return newest.join(stored, "id", "left").where(newer).select(*LINE_COLUMNS)
-
-
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 

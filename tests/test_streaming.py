@@ -51,26 +51,51 @@ def test_counts_stream_retracts_corrected_lines(spark, odd_dir):
     for chunks in DELIVERIES:
         deliver(spark, odd_dir, landing, chunks)
         stream = transcript_stream(spark, landing, max_files_per_trigger=1)
-        run_counts(
-            stream, f"{run}/lines", f"{run}/deltas", f"{run}/quarantine", aliases, f"{run}/checkpoint"
-        ).awaitTermination()
+        await_all(run_counts(stream, f"{run}/deltas", f"{run}/quarantine", aliases, f"{run}/checkpoint"))
     result = running_counts(spark, f"{run}/deltas")
     expected = speakers.speaker_counts(spark, odd_dir)
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected.select(*result.columns)), "counts")
 
 
 def test_replayed_batch_counts_once(spark, odd_dir):
-    """Running a batch's update twice (as Spark does after a failure) changes nothing."""
-    from scriptscope.streaming.counts import SpeakerCountUpdate
+    """A batch whose deltas are written twice (as after a failure) is counted once."""
+    from scriptscope.streaming.counts import StoreDeltas
 
     run = tempfile.mkdtemp(prefix="run-")
-    tables = Tables(spark, odd_dir)
-    update = SpeakerCountUpdate(f"{run}/lines", f"{run}/deltas", f"{run}/quarantine", tables.aliases)
-    raw = tables.raw_lines()
-    first, second = raw.randomSplit([0.5, 0.5], seed=7)
-    update(first, 0)
-    update(second, 1)
-    update(second, 1)
-    result = running_counts(spark, f"{run}/deltas")
-    expected = speakers.speaker_counts(spark, odd_dir)
-    assert_same_rows(rows_of_spark(result), rows_of_spark(expected.select(*result.columns)), "replay")
+    store = StoreDeltas(f"{run}/deltas")
+    first = spark.createDataFrame([("Ada", 1), ("Bo", 1), ("Ada", 1)], "clean_speaker string, delta bigint")
+    second = spark.createDataFrame([("Ada", -1), ("Cy", 1)], "clean_speaker string, delta bigint")
+    store(first, 0)
+    store(second, 1)
+    store(second, 1)
+    got = {r.clean_speaker: r.n for r in running_counts(spark, f"{run}/deltas").collect()}
+    assert got == {"Ada": 1, "Bo": 1, "Cy": 1}
+
+
+def test_line_state_ignores_older_versions():
+    """The per-line state function retracts only when a newer version arrives."""
+    import datetime as dt
+
+    import pandas as pd
+
+    from scriptscope.streaming.counts import line_credit_changes
+
+    class State:
+        def __init__(self):
+            self.exists, self.get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    state = State()
+    # Made-up versions of one line: first credited to two speakers, later corrected to one.
+    v1 = pd.DataFrame({"id": [7, 7], "ingested_at": [t1, t1], "piece": [0, 1], "clean_speaker": ["Ada", "Bo"]})
+    out = pd.concat(list(line_credit_changes((7,), iter([v1]), state)))
+    assert sorted(map(tuple, out.values.tolist())) == [("Ada", 1), ("Bo", 1)]
+    late = pd.DataFrame({"id": [7], "ingested_at": [t0], "piece": [0], "clean_speaker": ["Cy"]})
+    assert list(line_credit_changes((7,), iter([late]), state)) == []
+    t2 = dt.datetime(2024, 1, 3)
+    v2 = pd.DataFrame({"id": [7], "ingested_at": [t2], "piece": [0], "clean_speaker": [""]})
+    out = pd.concat(list(line_credit_changes((7,), iter([v2]), state)))
+    assert sorted(map(tuple, out.values.tolist())) == [("Ada", -1), ("Bo", -1)]
