@@ -1,70 +1,82 @@
 """Running credit counts per named speaker over a stream of transcript rows.
 
 Labels are cleaned in Spark (split, strip, squish, alias join against the static alias table,
-title-case). A stateful operator keyed by line id then keeps, per line, its newest
-``ingested_at`` and the named speakers credited by that version. When a newer version
-arrives it emits -1 for each speaker of the old version and +1 for each of the new; older or
-replayed versions emit nothing. ``foreachBatch`` sums the changes per speaker and appends them
-to a table partitioned by ``batch_id``; the counts are the sums of those deltas.
-
-Spark's state store makes the per-line state exactly-once across restarts. A replayed batch
-recomputes the same deltas from the same state, and readers keep one row per (batch,
-speaker).
+title-case). A streaming aggregation keyed by line id then keeps, in Spark's state store, the
+set of credits of every version of the line seen so far, each tagged with ``seen_at``, the
+timestamp of the micro-batch that delivered it (Spark fixes it per batch and logs it with the
+batch's offsets, so a replayed batch sees the same value). In update mode each batch emits
+only the ids it touched; for those, the version counted before the batch is the newest one
+delivered by earlier batches and the version counted after is the newest one overall. When
+they differ, the old version's credits get -1 and the new one's +1; late or replayed versions
+change nothing. All of this is column work on the JVM side, and a batch costs state lookups
+for the ids it touches only.
+
+``foreachBatch`` sums the changes per speaker and appends them to a table partitioned by
+``batch_id``; the counts are the sums of those deltas, each batch's rows counted once.
+A replayed batch recomputes the same deltas from the same state.
+
+Micro-batches must start in different milliseconds for ``seen_at`` to tell them apart; every
+batch writes its offsets and commit logs, which takes far longer than that.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scriptscope.operators.lines import invalid_lines, is_valid_line
-from scriptscope.operators.speakers import clean_speakers
+from scriptscope.operators.speakers import clean_speakers, is_named
 from scriptscope.streaming.upsert import append_batch
 
-DELTA_SCHEMA = "clean_speaker string, delta bigint"
-LINE_STATE_SCHEMA = "ingested_at timestamp, speakers array<string>"
-
 
-def _named(speakers: pd.Series) -> list[str]:
-    return [s for s in speakers if isinstance(s, str) and s != ""]
+def line_versions(stream: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Streaming aggregate: per line id, every credit of every version seen so far, as
+    ``versions`` (structs of ``ingested_at, seen_at, piece, clean_speaker``)."""
+    lines = stream.where(is_valid_line()).select("id", "season", "episode", "character", "ingested_at")
+    credits = clean_speakers(lines, aliases, keep=("ingested_at",))
+    seen = credits.withColumn("seen_at", F.current_timestamp())
+    entry = F.struct("ingested_at", "seen_at", "piece", "clean_speaker")
+    return seen.groupBy("id").agg(F.collect_set(entry).alias("versions"))
 
 
-def line_credit_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per line id: retract the old version's credits and add the new version's, if newer."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows["ingested_at"].max()
-    if state.exists:
-        stored_at, stored_speakers = state.get
-        if pd.Timestamp(stored_at) >= pd.Timestamp(newest):
-            return
-        old = list(stored_speakers)
-    else:
-        old = []
-    version = rows[rows["ingested_at"] == newest].drop_duplicates(["piece"]).sort_values("piece")
-    new = _named(version["clean_speaker"])
-    state.update((pd.Timestamp(newest).to_pydatetime(), new))
-    changes = [(s, -1) for s in old] + [(s, 1) for s in new]
-    if changes:
-        yield pd.DataFrame(changes, columns=["clean_speaker", "delta"])
+def _credits_of(versions: Column, at: Column) -> Column:
+    """Distinct (piece, clean_speaker) credits of the version ingested at ``at``."""
+    chosen = F.filter(versions, lambda v: v["ingested_at"] == at)
+    return F.array_distinct(
+        F.transform(chosen, lambda v: F.struct(v["piece"].alias("piece"), v["clean_speaker"].alias("clean_speaker")))
+    )
 
 
-def credit_changes(stream: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Stream of (clean_speaker, +1/-1) changes as line versions supersede each other."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    lines = stream.where(is_valid_line()).select("id", "season", "episode", "character", "ingested_at")
-    credits = clean_speakers(lines, aliases, keep=("ingested_at",)).select(
-        "id", "ingested_at", "piece", "clean_speaker"
+def credit_changes(touched: DataFrame) -> DataFrame:
+    """(clean_speaker, +1/-1) for the lines of one batch's update output whose counted version
+    changed: the newest version of earlier batches is retracted, the newest overall added."""
+    versions = F.col("versions")
+    now = F.array_max(F.transform(versions, lambda v: v["seen_at"]))
+    earlier = F.filter(versions, lambda v: v["seen_at"] < now)
+    after = F.array_max(F.transform(versions, lambda v: v["ingested_at"]))
+    before = F.array_max(F.transform(earlier, lambda v: v["ingested_at"]))
+    changed = touched.select(before.alias("_before"), after.alias("_after"), "versions").where(
+        F.col("_before").isNull() | (F.col("_before") < F.col("_after"))
+    )
+    removed = F.when(F.col("_before").isNull(), F.array()).otherwise(
+        _credits_of(versions, F.col("_before"))
     )
-    return credits.groupBy("id").applyInPandasWithState(
-        line_credit_changes, DELTA_SCHEMA, LINE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    signed = F.concat(
+        F.transform(removed, lambda c: F.struct(c["clean_speaker"].alias("clean_speaker"), F.lit(-1).cast("bigint").alias("delta"))),
+        F.transform(
+            _credits_of(versions, F.col("_after")),
+            lambda c: F.struct(c["clean_speaker"].alias("clean_speaker"), F.lit(1).cast("bigint").alias("delta")),
+        ),
     )
+    changes = changed.select(F.explode(signed).alias("_c")).select("_c.clean_speaker", "_c.delta")
+    return changes.where(is_named(F.col("clean_speaker")))
+
+
+def store_net_changes(changes: DataFrame, deltas: str, batch_id: int) -> None:
+    """Append one batch's (clean_speaker, delta) changes, summed per speaker, to ``deltas``."""
+    net = changes.groupBy("clean_speaker").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+    append_batch(net, deltas, batch_id)
 
 
 class StoreDeltas:
@@ -74,8 +86,7 @@ class StoreDeltas:
         self.deltas = deltas
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        net = batch.groupBy("clean_speaker").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-        append_batch(net, self.deltas, batch_id)
+        store_net_changes(credit_changes(batch), self.deltas, batch_id)
 
 
 def running_counts(spark: SparkSession, deltas: str) -> DataFrame:
@@ -99,8 +110,8 @@ def run_counts(
 ) -> list:
     """Start the counting and quarantine queries (checkpoints under ``checkpoint``)."""
     counting = (
-        credit_changes(stream, aliases)
-        .writeStream.outputMode("append")
+        line_versions(stream, aliases)
+        .writeStream.outputMode("update")
         .foreachBatch(StoreDeltas(deltas))
         .option("checkpointLocation", f"{checkpoint}/counts")
     )

@@ -59,43 +59,44 @@ def test_counts_stream_retracts_corrected_lines(spark, odd_dir):
 
 def test_replayed_batch_counts_once(spark, odd_dir):
     """A batch whose deltas are written twice (as after a failure) is counted once."""
-    from scriptscope.streaming.counts import StoreDeltas
+    from scriptscope.streaming.counts import store_net_changes
 
     run = tempfile.mkdtemp(prefix="run-")
-    store = StoreDeltas(f"{run}/deltas")
     first = spark.createDataFrame([("Ada", 1), ("Bo", 1), ("Ada", 1)], "clean_speaker string, delta bigint")
     second = spark.createDataFrame([("Ada", -1), ("Cy", 1)], "clean_speaker string, delta bigint")
-    store(first, 0)
-    store(second, 1)
-    store(second, 1)
+    store_net_changes(first, f"{run}/deltas", 0)
+    store_net_changes(second, f"{run}/deltas", 1)
+    store_net_changes(second, f"{run}/deltas", 1)
     got = {r.clean_speaker: r.n for r in running_counts(spark, f"{run}/deltas").collect()}
     assert got == {"Ada": 1, "Bo": 1, "Cy": 1}
 
 
-def test_line_state_ignores_older_versions():
-    """The per-line state function retracts only when a newer version arrives."""
+VERSIONS = "id bigint, versions array<struct<ingested_at:timestamp, seen_at:timestamp, piece:int, clean_speaker:string>>"
+
+
+def test_line_changes_follow_the_newest_version(spark):
+    """Credits move only when a newer version arrives; late and replayed versions change nothing."""
     import datetime as dt
 
-    import pandas as pd
-
-    from scriptscope.streaming.counts import line_credit_changes
-
-    class State:
-        def __init__(self):
-            self.exists, self.get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    state = State()
-    # Made-up versions of one line: first credited to two speakers, later corrected to one.
-    v1 = pd.DataFrame({"id": [7, 7], "ingested_at": [t1, t1], "piece": [0, 1], "clean_speaker": ["Ada", "Bo"]})
-    out = pd.concat(list(line_credit_changes((7,), iter([v1]), state)))
-    assert sorted(map(tuple, out.values.tolist())) == [("Ada", 1), ("Bo", 1)]
-    late = pd.DataFrame({"id": [7], "ingested_at": [t0], "piece": [0], "clean_speaker": ["Cy"]})
-    assert list(line_credit_changes((7,), iter([late]), state)) == []
-    t2 = dt.datetime(2024, 1, 3)
-    v2 = pd.DataFrame({"id": [7], "ingested_at": [t2], "piece": [0], "clean_speaker": [""]})
-    out = pd.concat(list(line_credit_changes((7,), iter([v2]), state)))
-    assert sorted(map(tuple, out.values.tolist())) == [("Ada", -1), ("Bo", -1)]
+    from scriptscope.streaming.counts import credit_changes
+
+    t0, t1, t2 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
+    b0, b1, b2 = (dt.datetime(2025, 6, 1, 0, 0, s) for s in (0, 1, 2))
+    # Made-up update output of three batches for lines 7, 8 and 9.
+    touched = spark.createDataFrame(
+        [
+            # Line 7, batch 1: first seen at t1, credited to Ada and Bo.
+            (7, [(t1, b1, 0, "Ada"), (t1, b1, 1, "Bo")]),
+            # Line 8, batch 2: a late version (t0) after t1 was counted: nothing changes.
+            (8, [(t1, b1, 0, "Ada"), (t0, b2, 0, "Cy")]),
+            # Line 9, batch 2: corrected at t2 to a suppressed speaker; Ada and Bo are retracted.
+            (9, [(t1, b0, 0, "Ada"), (t1, b0, 1, "Bo"), (t2, b2, 0, "")]),
+            # Line 10, batch 2: a replay of the counted version, delivered twice in this batch.
+            (10, [(t1, b0, 0, "Dee"), (t1, b2, 0, "Dee")]),
+            # Line 11, batch 2: a new version naming the same speaker twice, both credits count.
+            (11, [(t0, b0, 0, "Ed"), (t2, b2, 0, "Ed"), (t2, b2, 1, "Ed")]),
+        ],
+        VERSIONS,
+    )
+    got = sorted(tuple(r) for r in credit_changes(touched).collect())
+    assert got == sorted([("Ada", 1), ("Bo", 1), ("Ada", -1), ("Bo", -1), ("Ed", -1), ("Ed", 1), ("Ed", 1)])
