@@ -12,7 +12,6 @@ from scriptscope.plans.writers import _writers, top_features
 
 TOKEN_COLUMNS = ("id", "piece", "season", "episode", "word", "n")
 TEXT_COLUMNS = (*LABEL_COLUMNS, "text")
-WRITER_TEXT_COLUMNS = (*TEXT_COLUMNS, *EPISODE_COLUMNS)
 
 
 def _tokens(tables: Tables, credits: DataFrame | None = None) -> DataFrame:
@@ -40,18 +39,21 @@ def drop_filler(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pairs(tables: Tables, kept: DataFrame) -> DataFrame:
-    return words.words_with_writers(_writers(tables), kept)
+    # The writer side reads its own narrow copy of the current lines: its de-duplicating
+    # shuffle then carries the episode columns only, never the text.
+    episodes = Tables(tables.spark, tables.folder, EPISODE_COLUMNS)
+    return words.words_with_writers(_writers(episodes), kept)
 
 
 def words_with_writers(spark: SparkSession, folder: str) -> DataFrame:
     """Kept words per episode paired with the episode's co-writers, both sides kept."""
-    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
+    tables = Tables(spark, folder, TEXT_COLUMNS)
     return _pairs(tables, _kept(tables))
 
 
 def writer_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Kept word occurrences per writer and word."""
-    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
+    tables = Tables(spark, folder, TEXT_COLUMNS)
     return words.writer_word_counts(_pairs(tables, _kept(tables)))
 
 
@@ -65,7 +67,7 @@ def writer_distinctive_words(
     spark: SparkSession, folder: str, chosen: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
     """For each chosen writer (default all), the ``k`` words that most set it apart."""
-    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
+    tables = Tables(spark, folder, TEXT_COLUMNS)
     return _distinctive(tables, _kept(tables), chosen, k)
 
 
@@ -73,7 +75,7 @@ def writer_distinctive_words_no_names(
     spark: SparkSession, folder: str, chosen: Sequence[str] | None = None, k: int = 10
 ) -> DataFrame:
     """As ``writer_distinctive_words`` with the words of speaker names removed as well."""
-    tables = Tables(spark, folder, WRITER_TEXT_COLUMNS)
+    tables = Tables(spark, folder, TEXT_COLUMNS)
     credits = tables.credits("text")
     kept = _kept(tables, credits).join(words.speaker_name_words(credits), "word", "left_anti")
     return _distinctive(tables, kept, chosen, k)
