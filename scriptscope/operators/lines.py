@@ -63,22 +63,22 @@ def current_lines(
     the id's valid rows.
 
     Without ``versions`` this is one aggregate by ``id`` whose ``max_by`` combines map-side, so a
-    line replayed many times costs one row per task in the shuffle. Counting versions needs a
-    first aggregate by (id, ingested_at). Either way the result is hash-partitioned by ``id``,
+    line replayed many times costs one row per task in the shuffle. Versions are counted from
+    the narrow (id, ingested_at) keys and joined on. Either way the result is hash-partitioned by ``id``,
     which lets later id-keyed steps (splitting labels, tokenizing, scoring) run without another
     shuffle.
     """
     wanted = [c for c in (LINE_COLUMNS if columns is None else columns) if c != "id"]
     row = F.struct(*[F.col(c) for c in wanted], F.col("ingested_at").alias("_at"))
     valid = raw.where(is_valid_line())
+    latest = valid.groupBy("id").agg(F.max_by(row, F.col("ingested_at")).alias("_row"))
     if versions:
-        per_version = valid.groupBy("id", "ingested_at").agg(F.any_value(row).alias("_row"))
-        latest = per_version.groupBy("id").agg(
-            F.max_by(F.col("_row"), F.col("ingested_at")).alias("_row"),
-            F.count(F.lit(1)).alias("versions"),
+        # Counted on the (id, ingested_at) keys alone, so the wide rows still move once; both
+        # sides come out hash-partitioned by id and join without another shuffle of the rows.
+        counts = (
+            valid.select("id", "ingested_at").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
         )
-    else:
-        latest = valid.groupBy("id").agg(F.max_by(row, F.col("ingested_at")).alias("_row"))
+        latest = latest.join(counts, "id")
     out = [F.col("id"), *[F.col(f"_row.{c}").alias(c) for c in wanted]]
     if versions:
         out.append(F.col("versions"))
