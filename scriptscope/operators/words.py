@@ -66,3 +66,17 @@ def words_with_writers(writers: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def writer_word_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("writer", "word").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def speaker_word_counts(
+    named: DataFrame, stop_words: DataFrame, filler: Sequence[str] = FILLER_WORDS
+) -> DataFrame:
+    """Kept word occurrences per (clean_speaker, word) over the text of named credits.
+
+    Words are counted per credit, so a shared line counts for each of its speakers. The
+    aggregate combines map-side, so a speaker holding a large share of the lines sends one row
+    per word and task through the shuffle.
+    """
+    tokens = named.select("clean_speaker", F.explode(word_tokens(F.col("text"))).alias("word"))
+    kept = drop_filler(drop_stop_words(tokens, stop_words), filler)
+    return kept.groupBy("clean_speaker", "word").agg(F.count(F.lit(1)).alias("n"))

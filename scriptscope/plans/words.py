@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scriptscope.operators import log_odds, words
+from scriptscope.operators import log_odds, speakers, words
 from scriptscope.plans.inputs import EPISODE_COLUMNS, LABEL_COLUMNS, Tables
 from scriptscope.plans.writers import _writers, top_features
 
@@ -79,3 +79,15 @@ def writer_distinctive_words_no_names(
     credits = tables.credits("text")
     kept = _kept(tables, credits).join(words.speaker_name_words(credits), "word", "left_anti")
     return _distinctive(tables, kept, chosen, k)
+
+
+def speaker_distinctive_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each named speaker, the ``k`` words (ties kept) that most set its lines apart from
+    all speakers' lines, by weighted log-odds, with display positions by rising score."""
+    tables = Tables(spark, folder, TEXT_COLUMNS)
+    named = speakers.named_speakers(tables.credits("text"))
+    counts = words.speaker_word_counts(named, tables.stop_words())
+    scored = log_odds.weighted_log_odds(counts, "clean_speaker", "word")
+    top = log_odds.top_k_per_group(scored, "clean_speaker", k)
+    placed = log_odds.order_within_group(top, "clean_speaker", "word")
+    return placed.select("clean_speaker", "word", "n", log_odds.SCORE, "position")
