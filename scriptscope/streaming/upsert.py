@@ -1,12 +1,12 @@
 """Upsert streamed transcript rows by id into a curated lines table.
 
-The newest valid version of every id lives in the stream's state store: a streaming
-aggregation by id keeps ``max_by(row, ingested_at)``, so a late or replayed row never replaces a
-newer one, and each micro-batch costs state lookups for the ids it touches only. In update mode
-every batch emits those ids with their newest version, which ``foreachBatch`` appends to the
-lines table partitioned by ``batch_id``; the current table is the newest stored version per id.
-Invalid rows stream to a quarantine table through Spark's exactly-once file sink. For large
-state, run the stream with the RocksDB state store provider.
+The table is merge-on-read: every micro-batch keeps, per id, its newest valid row and appends
+those rows to the lines table partitioned by ``batch_id``; the current table is the newest
+stored version per id. A late or replayed row can land in the table but never wins over a
+newer one, and a batch replayed after a failure appends identical rows that collapse on read.
+No streaming state is kept, so a batch costs one shuffle of its own rows whatever the size of
+the table; the stream's checkpoint records only its progress. Invalid rows stream to a
+quarantine table through Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -15,19 +15,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators.lines import LINE_COLUMNS, current_lines, invalid_lines, is_valid_line
+from scriptscope.operators.lines import LINE_COLUMNS, current_lines, invalid_lines
 from scriptscope.streaming.source import TRANSCRIPT_SCHEMA
 
 
-def stored_versions(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
-    """Stored row versions, only those of batches before ``before_batch`` when it is given."""
+def stored_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Every stored row version, with the ``batch_id`` that wrote it."""
     try:
-        df = spark.read.parquet(table)
+        return spark.read.parquet(table)
     except AnalysisException:
         return spark.createDataFrame([], TRANSCRIPT_SCHEMA + ", batch_id int")
-    if before_batch is not None:
-        df = df.where(F.col("batch_id") < before_batch)
-    return df
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
@@ -39,23 +36,14 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def newest_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per id, the newest valid row seen so far."""
-    carried = [c for c in LINE_COLUMNS if c != "id"]
-    latest = stream.where(is_valid_line()).groupBy("id").agg(
-        F.max_by(F.struct(*carried), F.col("ingested_at")).alias("_row")
-    )
-    return latest.select("id", *[F.col(f"_row.{c}").alias(c) for c in carried])
-
-
 class StoreVersions:
-    """``foreachBatch`` function appending each batch's updated versions to ``table``."""
+    """``foreachBatch`` function appending each batch's newest valid row per id to ``table``."""
 
     def __init__(self, table: str):
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, self.table, batch_id)
+        append_batch(current_lines(batch, LINE_COLUMNS), self.table, batch_id)
 
 
 def run_upsert(
@@ -64,8 +52,7 @@ def run_upsert(
     """Start the upsert and quarantine queries (checkpoints under ``checkpoint``); with
     ``available_now`` both stop once the input is consumed."""
     upsert = (
-        newest_versions(stream)
-        .writeStream.outputMode("update")
+        stream.writeStream.outputMode("append")
         .foreachBatch(StoreVersions(table))
         .option("checkpointLocation", f"{checkpoint}/upsert")
     )
