@@ -32,6 +32,14 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     return current_lines(stored_versions(spark, table).select(*LINE_COLUMNS), LINE_COLUMNS)
 
 
+def compact(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Write the current lines of the version ``table`` to the new path ``target``, one row
+    per id, and return them read back; later readers can start from it instead of replaying
+    every batch's versions. ``table`` is left as it is."""
+    current_table(spark, table).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 

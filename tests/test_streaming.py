@@ -12,7 +12,7 @@ from scriptscope.plans import speakers, transcript
 from scriptscope.plans.inputs import Tables
 from scriptscope.streaming.counts import run_counts, running_counts
 from scriptscope.streaming.source import transcript_stream
-from scriptscope.streaming.upsert import await_all, current_table, run_upsert
+from scriptscope.streaming.upsert import await_all, compact, current_table, run_upsert
 from tests.compare import assert_same_rows, rows_of_spark
 
 # Chunks of the transcript in load order, delivered out of order over three runs.
@@ -37,6 +37,8 @@ def test_upsert_stream_survives_restarts_and_late_rows(spark, odd_dir):
     result = current_table(spark, f"{run}/lines")
     expected = transcript.ingest_transcript(spark, odd_dir).drop("versions")
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected.select(*result.columns)), "upsert")
+    compacted = compact(spark, f"{run}/lines", f"{run}/compacted")
+    assert_same_rows(rows_of_spark(compacted.select(*result.columns)), rows_of_spark(result), "compacted")
     rejected = spark.read.parquet(f"{run}/quarantine")
     raw = Tables(spark, odd_dir).raw_lines()
     from scriptscope.operators.lines import invalid_lines
