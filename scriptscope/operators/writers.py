@@ -15,6 +15,31 @@ def episode_metadata(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*EPISODE_COLUMNS).agg(F.count(F.lit(1)).alias("lines"))
 
 
+def episode_speaker_counts(credits: DataFrame) -> DataFrame:
+    """Per episode attribute row and speaker: its ``credits`` and its ``lines``.
+
+    Every line has exactly one credit with piece 0, so counting those counts lines. Both the
+    per-episode speaker counts and the episode metadata sum this table, which holds one row per
+    speaker present in an episode: the lines are de-duplicated once for both.
+    """
+    return credits.groupBy(*EPISODE_COLUMNS, "clean_speaker").agg(
+        F.count(F.lit(1)).alias("credits"),
+        F.count_if(F.col("piece") == 0).alias("lines"),
+    )
+
+
+def per_episode_counts(counts: DataFrame) -> DataFrame:
+    """lines_per_episode from ``episode_speaker_counts``."""
+    return counts.groupBy("clean_speaker", "season", "episode").agg(
+        F.sum("credits").cast("bigint").alias("char_lines_per_episode")
+    )
+
+
+def metadata_of_counts(counts: DataFrame) -> DataFrame:
+    """episode_metadata from ``episode_speaker_counts``."""
+    return counts.groupBy(*EPISODE_COLUMNS).agg(F.sum("lines").cast("bigint").alias("lines"))
+
+
 def explode_writers(metadata: DataFrame) -> DataFrame:
     """One row per (season, episode, writer) piece of the ';'-separated writer lists.
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators import log_odds, presence, speakers, writers
+from scriptscope.operators import log_odds, speakers, writers
+from scriptscope.operators.reuse import materialize
 from scriptscope.plans.inputs import LABEL_COLUMNS, Tables
 
 EPISODE_COLUMNS = writers.EPISODE_COLUMNS
@@ -33,10 +34,19 @@ def explode_writers(spark: SparkSession, folder: str) -> DataFrame:
     return _writers(Tables(spark, folder, EPISODE_COLUMNS))
 
 
+def _episode_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Per-episode speaker counts and episode writers, both from one stored aggregate of the
+    credits, so the lines are de-duplicated once for the two sides."""
+    counts = materialize(
+        writers.episode_speaker_counts(tables.credits(*EPISODE_COLUMNS[2:])), "episode_speaker_counts"
+    )
+    return writers.per_episode_counts(counts), writers.explode_writers(writers.metadata_of_counts(counts))
+
+
 def writer_episode_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Episode co-writers paired with the episode's per-speaker credit counts, both sides kept."""
-    tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
-    return writers.writer_episode_lines(_writers(tables), presence.lines_per_episode(tables.credits()))
+    per_episode, episode_writers = _episode_sides(Tables(spark, folder, WRITER_LINE_COLUMNS))
+    return writers.writer_episode_lines(episode_writers, per_episode)
 
 
 def lines_with_writers(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +56,8 @@ def lines_with_writers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _writer_speaker_counts(tables: Tables) -> DataFrame:
-    per_episode = presence.lines_per_episode(tables.credits())
-    return writers.writer_speaker_counts(per_episode, _writers(tables))
+    per_episode, episode_writers = _episode_sides(tables)
+    return writers.writer_speaker_counts(per_episode, episode_writers)
 
 
 def writer_speaker_counts(spark: SparkSession, folder: str) -> DataFrame:
