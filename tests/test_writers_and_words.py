@@ -76,3 +76,55 @@ def test_counting_first_equals_joining_first(spark, eight):
     joined_first = per_credit.groupBy("writer", "clean_speaker").agg(F.sum("n").alias("n"))
     counted_first = writers.writer_speaker_counts(spark, eight)
     assert sorted(map(tuple, joined_first.collect()), key=repr) == sorted(map(tuple, counted_first.collect()), key=repr)
+
+
+def test_speaker_word_counts_count_each_credit(spark):
+    """Words count once per credit; stop words, filler, null and blank text give nothing."""
+    from scriptscope.operators.words import speaker_word_counts
+
+    # Made-up named credits: a line shared by Ada and Bo, shouting, a curly apostrophe, odd texts.
+    named = spark.createDataFrame(
+        [
+            ("Ada", "Plums and PLUMS, yeah!"),
+            ("Bo", "Plums and PLUMS, yeah!"),
+            ("Ada", "don’t hum"),
+            ("Bo", None),
+            ("Bo", "   "),
+            ("Cy", ""),
+        ],
+        "clean_speaker string, text string",
+    )
+    stop = spark.createDataFrame([("and", "list_a"), ("and", "list_b")], "word string, lexicon string")
+    got = sorted(tuple(r) for r in speaker_word_counts(named, stop).collect())
+    assert got == [("Ada", "don’t", 1), ("Ada", "plums", 2), ("Bo", "plums", 2)]
+
+
+def test_episode_sides_match_direct_counts(spark, odd_dir):
+    """Metadata and per-episode counts summed from the shared aggregate equal the direct ones."""
+    from scriptscope.operators import presence
+    from scriptscope.operators import writers as ops
+    from scriptscope.plans.inputs import Tables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    tables = Tables(spark, odd_dir, writers.WRITER_LINE_COLUMNS)
+    per_episode, episode_writers = writers._episode_sides(tables)
+    direct_writers = ops.explode_writers(ops.episode_metadata(tables.lines))
+    direct_counts = presence.lines_per_episode(tables.credits())
+    assert_same_rows(
+        rows_of_spark(episode_writers), rows_of_spark(direct_writers.select(*episode_writers.columns)), "writers"
+    )
+    assert_same_rows(
+        rows_of_spark(per_episode), rows_of_spark(direct_counts.select(*per_episode.columns)), "per episode"
+    )
+
+
+def test_metadata_line_counts_from_first_pieces(spark, odd_dir):
+    """Counting piece-0 credits counts lines, null and empty labels included."""
+    from scriptscope.operators import writers as ops
+    from scriptscope.plans.inputs import Tables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    tables = Tables(spark, odd_dir, writers.WRITER_LINE_COLUMNS)
+    derived = ops.metadata_of_counts(ops.episode_speaker_counts(tables.credits(*writers.EPISODE_COLUMNS[2:])))
+    direct = ops.episode_metadata(tables.lines)
+    assert_same_rows(rows_of_spark(derived), rows_of_spark(direct.select(*derived.columns)), "metadata")
