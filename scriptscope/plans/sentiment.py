@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scriptscope.operators import sentiment, writers
 from scriptscope.operators.audits import score_coverage
 from scriptscope.operators.ordering import sequence_numbers
+from scriptscope.operators.reuse import materialize
 from scriptscope.plans.inputs import EPISODE_COLUMNS, Tables
 from scriptscope.sources.scores import (
     append_score_table,
@@ -18,6 +19,9 @@ from scriptscope.sources.scores import (
 )
 from scriptscope.sources.storage import new_folder
 
+# Label count columns of a sentiment profile.
+LABEL_COUNTS = ("total_lines", "positive_lines", "neutral_lines", "negative_lines")
+
 # A lexicon is collected into a Python scorer only up to this many words.
 MAX_SCORER_WORDS = 1_000_000
 
@@ -165,16 +169,30 @@ def writer_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder, EPISODE_COLUMNS)
     scores = tables.scores().where(F.col("sentiment").isNotNull()).select("id", "sentiment")
-    scored = tables.lines.select("id", "season", "episode").join(scores, "id", "inner")
-    per_episode = sentiment.label_counts(scored, ["season", "episode"])
-    episode_writers = writers.explode_writers(writers.episode_metadata(tables.lines))
+    # One pass over the current lines gives, per episode attribute row, both its label counts
+    # and the writer list; it is stored since both sides read it, so the lines are
+    # de-duplicated once.
+    labelled = tables.lines.join(scores, "id", "left")
+    label = F.col("sentiment")
+    per_row = materialize(
+        labelled.groupBy(*EPISODE_COLUMNS).agg(
+            F.count(label).alias("total_lines"),
+            F.count_if(label == "POSITIVE").alias("positive_lines"),
+            F.count_if(label == "NEUTRAL").alias("neutral_lines"),
+            F.count_if(label == "NEGATIVE").alias("negative_lines"),
+        ),
+        "episode_labels",
+    )
+    per_episode = (
+        per_row.groupBy("season", "episode")
+        .agg(*[F.sum(c).alias(c) for c in LABEL_COUNTS])
+        .where(F.col("total_lines") > 0)
+    )
+    episode_writers = writers.explode_writers(per_row)
     paired = per_episode.join(episode_writers, ["season", "episode"], "inner")
     copies = F.col("n")
     totals = paired.groupBy("writer").agg(
-        *[
-            F.sum(copies * F.col(c)).cast("bigint").alias(c)
-            for c in ("total_lines", "positive_lines", "neutral_lines", "negative_lines")
-        ]
+        *[F.sum(copies * F.col(c)).cast("bigint").alias(c) for c in LABEL_COUNTS]
     )
     return sentiment.sentiment_profile(totals, "writer")
 
