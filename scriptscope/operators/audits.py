@@ -38,14 +38,16 @@ def load_report(raw: DataFrame) -> DataFrame:
     current lines with a null label or text.
 
     Three grouped passes: by (id, ingested_at) to collapse replays, by id to find the current
-    version, then a global sum of partial counts.
+    version, then a global sum of partial counts. Every aggregate buffer is fixed-width (the
+    null flags are separate booleans, not a struct), so both keyed passes are hash aggregates.
     """
     valid = is_valid_line()
     versions = raw.groupBy("id", "ingested_at").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(~valid).alias("_invalid"),
         F.max(valid.cast("int")).alias("_valid"),
-        F.any_value(F.struct(F.col("character").isNull().alias("label"), F.col("text").isNull().alias("text"))).alias("_nulls"),
+        F.any_value(F.col("character").isNull()).alias("_null_label"),
+        F.any_value(F.col("text").isNull()).alias("_null_text"),
     )
     usable = F.col("_valid") == 1
     per_id = versions.groupBy("id").agg(
@@ -53,7 +55,8 @@ def load_report(raw: DataFrame) -> DataFrame:
         F.sum(F.col("_rows") - 1).alias("_replayed"),
         F.sum("_invalid").alias("_invalid"),
         F.count(F.when(F.col("ingested_at").isNotNull(), F.lit(1))).alias("_stamps"),
-        F.max_by(F.col("_nulls"), F.when(usable, F.col("ingested_at"))).alias("_latest"),
+        F.max_by(F.col("_null_label"), F.when(usable, F.col("ingested_at"))).alias("_latest_label"),
+        F.max_by(F.col("_null_text"), F.when(usable, F.col("ingested_at"))).alias("_latest_text"),
         F.max(usable.cast("int")).alias("_current"),
     )
     is_current = F.col("_current") == 1
@@ -63,6 +66,6 @@ def load_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("id").isNotNull() & (F.col("_stamps") >= 2)).cast("bigint").alias("corrected_ids"),
         F.sum("_invalid").cast("bigint").alias("invalid_rows"),
         F.count_if(is_current & F.col("id").isNotNull()).cast("bigint").alias("current_lines"),
-        F.count_if(is_current & F.col("id").isNotNull() & F.col("_latest.label")).cast("bigint").alias("null_labels"),
-        F.count_if(is_current & F.col("id").isNotNull() & F.col("_latest.text")).cast("bigint").alias("null_texts"),
+        F.count_if(is_current & F.col("id").isNotNull() & F.col("_latest_label")).cast("bigint").alias("null_labels"),
+        F.count_if(is_current & F.col("id").isNotNull() & F.col("_latest_text")).cast("bigint").alias("null_texts"),
     )
