@@ -32,13 +32,30 @@ def invalid_scores(raw: DataFrame) -> DataFrame:
 
 
 def saved_scores(raw: DataFrame) -> DataFrame:
-    """One valid score row per id (rows of one id are identical, so any of them)."""
+    """One valid score row per id (rows of one id are identical, so any of them).
+
+    Every column is taken from the row with the greatest hash of the whole row, so the picked
+    values always come from one row. The label travels as its position in ``LABELS`` (valid
+    labels are known or null), which keeps every aggregate buffer fixed-width: Spark hash
+    aggregates the scores, combining copies map-side, instead of sorting them.
+    """
     require_columns(raw, SCORE_COLUMNS, "line_scores")
     valid = raw.select(*SCORE_COLUMNS).where(is_valid_score())
-    per_id = valid.groupBy("id").agg(
-        F.any_value(F.struct(*[c for c in SCORE_COLUMNS if c != "id"])).alias("_s")
+    code = F.array_position(F.array(*[F.lit(label) for label in LABELS]), F.col("sentiment"))
+    coded = valid.select(
+        "id",
+        F.when(F.col("sentiment").isNotNull(), code).cast("int").alias("_label"),
+        *SCORE_NAMES,
+        F.xxhash64(*SCORE_COLUMNS).alias("_pick"),
+    )
+    per_id = coded.groupBy("id").agg(
+        F.max_by("_label", "_pick").alias("_label"),
+        *[F.max_by(name, "_pick").alias(name) for name in SCORE_NAMES],
     )
-    return per_id.select("id", *[F.col(f"_s.{c}").alias(c) for c in SCORE_COLUMNS if c != "id"])
+    label = F.lit(None).cast("string")
+    for position, name in enumerate(LABELS, start=1):
+        label = F.when(F.col("_label") == position, F.lit(name)).otherwise(label)
+    return per_id.select("id", label.alias("sentiment"), *SCORE_NAMES)
 
 
 def write_score_table(scores: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -135,3 +135,24 @@ def test_append_new_scores_scores_each_line_once(spark, eight):
     assert new == [2, 4, 5, 6, 7, 8]
     assert sentiment.append_new_scores(spark, eight, saved).count() == 0
     assert spark.read.parquet(saved).count() == 8
+
+
+def test_saved_scores_pick_whole_rows_and_keep_failures(spark):
+    from scriptscope.sources.scores import saved_scores
+
+    # Made-up saved scores: copies, a failed scoring, an invalid row and an id whose two rows
+    # differ (against the table's promise) to show that picked values come from one row.
+    rows = [
+        (1, "POSITIVE", 0.1, 0.1, 0.1, 0.7),
+        (1, "POSITIVE", 0.1, 0.1, 0.1, 0.7),
+        (2, None, None, None, None, None),
+        (3, "NEGATIVE", 0.0, 0.9, 0.1, 0.0),
+        (3, "MIXED", 0.7, 0.1, 0.1, 0.1),
+        (4, "UNKNOWN", 0.25, 0.25, 0.25, 0.25),
+    ]
+    raw = spark.createDataFrame(rows, "id bigint, sentiment string, mixed double, negative double, neutral double, positive double")
+    got = {r.id: tuple(r)[1:] for r in saved_scores(raw).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1] == ("POSITIVE", 0.1, 0.1, 0.1, 0.7)
+    assert got[2] == (None, None, None, None, None)
+    assert got[3] in {("NEGATIVE", 0.0, 0.9, 0.1, 0.0), ("MIXED", 0.7, 0.1, 0.1, 0.1)}
