@@ -43,8 +43,20 @@ def line_versions(stream: DataFrame, aliases: DataFrame) -> DataFrame:
 def _credits_of(versions: Column, at: Column) -> Column:
     """Distinct (piece, clean_speaker) credits of the version ingested at ``at``."""
     chosen = F.filter(versions, lambda v: v["ingested_at"] == at)
-    return F.array_distinct(
-        F.transform(chosen, lambda v: F.struct(v["piece"].alias("piece"), v["clean_speaker"].alias("clean_speaker")))
+
+    def credit(v: Column) -> Column:
+        return F.struct(v["piece"].alias("piece"), v["clean_speaker"].alias("clean_speaker"))
+
+    return F.array_distinct(F.transform(chosen, credit))
+
+
+def _signed(credits: Column, delta: int) -> Column:
+    """``credits`` as (clean_speaker, delta) structs."""
+    return F.transform(
+        credits,
+        lambda c: F.struct(
+            c["clean_speaker"].alias("clean_speaker"), F.lit(delta).cast("bigint").alias("delta")
+        ),
     )
 
 
@@ -62,13 +74,7 @@ def credit_changes(touched: DataFrame) -> DataFrame:
     removed = F.when(F.col("_before").isNull(), F.array()).otherwise(
         _credits_of(versions, F.col("_before"))
     )
-    signed = F.concat(
-        F.transform(removed, lambda c: F.struct(c["clean_speaker"].alias("clean_speaker"), F.lit(-1).cast("bigint").alias("delta"))),
-        F.transform(
-            _credits_of(versions, F.col("_after")),
-            lambda c: F.struct(c["clean_speaker"].alias("clean_speaker"), F.lit(1).cast("bigint").alias("delta")),
-        ),
-    )
+    signed = F.concat(_signed(removed, -1), _signed(_credits_of(versions, F.col("_after")), 1))
     changes = changed.select(F.explode(signed).alias("_c")).select("_c.clean_speaker", "_c.delta")
     return changes.where(is_named(F.col("clean_speaker")))
 
