@@ -6,7 +6,7 @@ speaker-episode counts, never the dense episode-by-speaker grid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptscope.operators.reuse import materialize
@@ -68,14 +68,24 @@ def right_closed_histogram(values: DataFrame, column: str, width: int = 10) -> D
     )
 
 
+def _season_of(packed: Column) -> Column:
+    return F.shiftright(packed, 32).cast("int")
+
+
+def _episode_of(packed: Column) -> Column:
+    return packed.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+
+
 def presence_span(episodes: DataFrame, per_episode: DataFrame) -> DataFrame:
     """Per named speaker: episodes present and absent, and its first and last episode.
 
     Built from the sparse per-episode counts, so its cost follows the credits, not the number
-    of episode and speaker pairs.
+    of episode and speaker pairs. First and last episodes are the min and max of one bigint
+    packing (season, episode) in order (both are at least 1 on current lines), which keeps the
+    aggregate buffers fixed-width so Spark hash-aggregates them.
     """
     total = episodes.agg(F.count(F.lit(1))).scalar()
-    at = F.struct(F.col("season"), F.col("episode"))
+    at = F.shiftleft(F.col("season").cast("bigint"), 32) + F.col("episode").cast("bigint")
     spans = (
         per_episode.where(is_named(F.col("clean_speaker")))
         .groupBy("clean_speaker")
@@ -89,8 +99,8 @@ def presence_span(episodes: DataFrame, per_episode: DataFrame) -> DataFrame:
         "clean_speaker",
         F.col("episodes_present").cast("bigint").alias("episodes_present"),
         (total - F.col("episodes_present")).cast("bigint").alias("episodes_with_no_lines"),
-        F.col("_first.season").alias("first_season"),
-        F.col("_first.episode").alias("first_episode"),
-        F.col("_last.season").alias("last_season"),
-        F.col("_last.episode").alias("last_episode"),
+        _season_of(F.col("_first")).alias("first_season"),
+        _episode_of(F.col("_first")).alias("first_episode"),
+        _season_of(F.col("_last")).alias("last_season"),
+        _episode_of(F.col("_last")).alias("last_episode"),
     )
