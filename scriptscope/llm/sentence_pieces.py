@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -198,18 +199,29 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Per row: ``doc_id``, ``ids`` (array of int) and ``decoded``, the text they stand for."""
+    """Per row: ``doc_id`` and ``ids`` (array of int)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(path)
         for batch in batches:
-            ids = [encoder.encode(text) for text in batch["text"]]
-            decoded = [encoder.decode(i) for i in ids]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids, "decoded": decoded})
+            for start in range(0, len(batch), 200):
+                part = batch.iloc[start : start + 200]
+                ids = [np.array(encoder.encode(text), np.int32) for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "ids": ids})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, ids array<int>, decoded string"
-    )
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
+    """Per row of ``doc_id, ids``: ``doc_id`` and the ``text`` that the ids stand for."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = piece_encoder(path)
+        for batch in batches:
+            texts = ["" if ids is None else encoder.decode(ids.tolist()) for ids in batch["ids"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").to_numpy(), "text": texts})
+
+    return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id bigint, text string")
 
 
 def encode_digests(docs: DataFrame, path: str) -> DataFrame:
