@@ -46,3 +46,11 @@ def row_key() -> list[Column]:
 
 
 KEY = ["key_id", "key_text"]
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most ``max_rows`` rows.
+
+    Beyond that, Spark joins it by shuffling both sides; the result is the same.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
