@@ -113,6 +113,9 @@ def links_in_block(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     ``block`` has ``id``, ``words`` and ``part``; if both parts 0 and 1 occur, only pairs across
     them are meant.
     """
+    rows = zip(block["id"], block["words"], strict=True)
+    repeated = pd.Series([(i, hash(np.asarray(w).tobytes())) for i, w in rows]).duplicated()
+    block = block[~repeated.to_numpy(bool)]
     sets = [shingle_hashes(words) for words in block["words"]]
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -226,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     placed = signatures.select("id", "set_a", "set_b").join(described, ["set_a", "set_b"])
     placed = placed.groupBy("id").agg(
         F.min("class_id").alias("class_id"),
-        F.sum("n_links").alias("n_links"),
+        F.max("n_links").alias("n_links"),
         F.max("n_copies").alias("n_copies"),
     )
     return docs.select("doc_id", _id()).join(placed, "id", "left").select(

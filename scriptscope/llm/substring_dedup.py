@@ -41,7 +41,7 @@ MERGE_SUFFIXES = 40_000
 # Rows of positions or spans that are broadcast; beyond, texts are shuffled to them.
 BROADCAST_ROWS = 500_000
 # Groups up to this size are compared pair by pair, larger ones by hashes.
-SMALL_GROUP = 32
+SMALL_GROUP = 256
 TEXT = ["text_a", "text_b"]
 _RUN = "part int, shared binary, sizes binary, tails binary, before_shared binary, before_sizes binary, before_tails binary, text_a binary, text_b binary, anchors binary"
 

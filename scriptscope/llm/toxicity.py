@@ -38,8 +38,10 @@ NO_GRAM = 1 << BUCKET_BITS
 # Length of a passage and distance between passages, in bytes of text.
 PASSAGE = 96
 STEP = 48
+# Epochs over the learned rows, more of them if that gives fewer than MIN_UPDATES batches; one in
+# six, at the start, is on whole texts.
 EPOCHS = 12
-WHOLE_EPOCHS = 2
+MIN_UPDATES = 360
 BATCH = 50
 RATE = 0.1
 GRAM_RATE = 0.5
@@ -104,14 +106,17 @@ def train(texts: list[str], labels: list[int], toxic_share: float) -> ToxicityMo
     softmax = random.normal(0, 1, (WIDTH, 2)).astype(np.float32)
     bias = np.zeros(2)
     learned = np.flatnonzero([len(g) > 0 for g in grams])
-    for epoch in range(EPOCHS if len(set(labels)) == 2 else 0):
+    epochs = 0
+    if len(set(labels)) == 2 and len(learned):
+        epochs = max(EPOCHS, -(-MIN_UPDATES * BATCH // len(learned)))
+    for epoch in range(epochs):
         random.shuffle(learned)
         for chosen in np.split(learned, range(BATCH, len(learned), BATCH)):
             weights = (softmax[:, 1] - softmax[:, 0]) @ embeddings
             bags = []
             for i in chosen:
                 passage = grams[i]
-                if epoch >= WHOLE_EPOCHS:
+                if epoch >= epochs // 6:
                     start = int(passage_averages(passage, weights).argmax()) * STEP
                     passage = passage[start : start + PASSAGE]
                 bags.append(passage[passage != NO_GRAM])
