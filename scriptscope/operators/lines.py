@@ -49,7 +49,11 @@ def invalid_reason() -> Column:
 
 def invalid_lines(raw: DataFrame) -> DataFrame:
     """The rejected rows with a ``reason`` column, for a quarantine table."""
-    return raw.where(~is_valid_line()).withColumn("reason", invalid_reason())
+    # Written out, not as the negated test of valid rows, so that the file scan can apply it.
+    keys_missing = F.col("id").isNull() | F.col("ingested_at").isNull()
+    numbers_missing = F.col("season").isNull() | F.col("episode").isNull()
+    invalid = keys_missing | numbers_missing | (F.col("season") < 1) | (F.col("episode") < 1)
+    return raw.where(invalid).withColumn("reason", invalid_reason())
 
 
 def current_lines(

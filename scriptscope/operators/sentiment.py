@@ -144,44 +144,6 @@ def score_with_model(lines: DataFrame, scorer: BatchScorer) -> DataFrame:
     return lines.select("id", "text").mapInPandas(run, MODEL_SCHEMA)
 
 
-class LexiconScorer:
-    """A batch scorer in pandas that applies the same lexicon rule as ``score_lines``.
-
-    It stands in for a trained classifier where one is not at hand, and lets the batch path
-    be checked against the Spark rule.
-    """
-
-    def __init__(self, positive: Sequence[str], negative: Sequence[str]):
-        self.positive = frozenset(w.lower() for w in positive)
-        self.negative = frozenset(w.lower() for w in negative)
-
-    def __call__(self, texts: pd.Series) -> pd.DataFrame:
-        import regex
-
-        pattern = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:['’][\p{L}\p{M}\p{N}]+)*")
-        records = []
-        for text in texts:
-            words = pattern.findall(text.lower()) if isinstance(text, str) else []
-            if not words:
-                records.append((None, None, None, None, None))
-                continue
-            p = sum(w in self.positive for w in words)
-            q = sum(w in self.negative for w in words)
-            weights = {"positive": 2.0 * p, "negative": 2.0 * q, "mixed": 3.0 * min(p, q), "neutral": 1.0}
-            total = sum(weights.values())
-            top = max(weights["positive"], weights["negative"], weights["neutral"])
-            if weights["mixed"] >= top:
-                label = "MIXED"
-            elif weights["positive"] == top:
-                label = "POSITIVE"
-            elif weights["negative"] == top:
-                label = "NEGATIVE"
-            else:
-                label = "NEUTRAL"
-            records.append((label, *(weights[name] / total for name in SCORE_NAMES)))
-        return pd.DataFrame(records, columns=["sentiment", *SCORE_NAMES])
-
-
 def lines_with_scores(credits: DataFrame, scores: DataFrame) -> DataFrame:
     """Credits with their line's score, both sides kept: a score with no line gives one row
     with piece and clean_speaker null. ``scores`` must hold one row per id."""

@@ -120,14 +120,22 @@ def long_labels(credits: DataFrame, max_length: int = 20) -> DataFrame:
     )
 
 
+def _first_pieces() -> Column:
+    """The number of lines: each has exactly one credit with the first piece of its label."""
+    return F.count_if(F.col("piece") == 0)
+
+
 def cardinality(credits: DataFrame) -> DataFrame:
     """One row: distinct raw labels, distinct named speakers, credits and lines."""
+    pairs = credits.groupBy("character", "clean_speaker").agg(
+        F.count(F.lit(1)).alias("_credits"), _first_pieces().alias("_lines")
+    )
     named = F.when(is_named(F.col("clean_speaker")), F.col("clean_speaker"))
-    return credits.agg(
+    return pairs.agg(
         F.count_distinct("character").alias("raw_labels"),
         F.count_distinct(named).alias("named_speakers"),
-        F.count(F.lit(1)).alias("credits"),
-        F.count_distinct("id").alias("lines"),
+        F.coalesce(F.sum("_credits"), F.lit(0)).alias("credits"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
     )
 
 
@@ -137,16 +145,24 @@ def approximate_cardinality(credits: DataFrame, rsd: float = 0.01) -> DataFrame:
     return credits.agg(
         F.approx_count_distinct("character", rsd).alias("raw_labels"),
         F.approx_count_distinct(named, rsd).alias("named_speakers"),
-        F.count_distinct("id").alias("lines"),
+        _first_pieces().alias("lines"),
     )
 
 
 def cleaning_summary(credits: DataFrame) -> DataFrame:
-    """Per cleaned name: distinct raw labels merged into it, its credits and its lines."""
-    return credits.groupBy("clean_speaker").agg(
-        F.count_distinct("character").alias("raw_labels"),
-        F.count(F.lit(1)).alias("credits"),
-        F.count_distinct("id").alias("lines"),
+    """Per cleaned name: distinct raw labels merged into it, its credits and its lines.
+
+    A line has one raw label, so it counts once among the lines of that label and name; the
+    counts then only add up.
+    """
+    per_line = credits.groupBy("id", "clean_speaker", "character").agg(F.count(F.lit(1)).alias("_n"))
+    per_label = per_line.groupBy("clean_speaker", "character").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_lines")
+    )
+    return per_label.groupBy("clean_speaker").agg(
+        F.count("character").alias("raw_labels"),
+        F.sum("_n").alias("credits"),
+        F.sum("_lines").alias("lines"),
     )
 
 

@@ -9,6 +9,7 @@ from scriptscope.operators import sentiment, writers
 from scriptscope.operators.audits import score_coverage
 from scriptscope.operators.ordering import sequence_numbers
 from scriptscope.operators.reuse import materialize
+from scriptscope.operators.sentiment_model import classify_lines, train_classifier
 from scriptscope.plans.inputs import EPISODE_COLUMNS, Tables
 from scriptscope.sources.scores import (
     append_score_table,
@@ -22,10 +23,6 @@ from scriptscope.sources.storage import new_folder
 # Label count columns of a sentiment profile.
 LABEL_COUNTS = ("total_lines", "positive_lines", "neutral_lines", "negative_lines")
 
-# A lexicon is collected into a Python scorer only up to this many words.
-MAX_SCORER_WORDS = 1_000_000
-
-
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Label and four scores for every current line, by the lexicon rule, once per line."""
     tables = Tables(spark, folder, ("text",))
@@ -68,25 +65,19 @@ def append_new_scores(spark: SparkSession, folder: str, saved_path: str) -> Data
     return staged
 
 
-def lexicon_scorer(lexicon: DataFrame) -> sentiment.LexiconScorer:
-    """A pandas batch scorer for the lexicon rule, refusing lexicons over the size bound."""
-    size = lexicon.count()
-    if size > MAX_SCORER_WORDS:
-        raise ValueError(f"lexicon has {size} words, over the {MAX_SCORER_WORDS} a scorer may hold")
-    rows = lexicon.select("word", "polarity").collect()
-    positive = [r.word for r in rows if r.polarity > 0]
-    negative = [r.word for r in rows if r.polarity < 0]
-    return sentiment.LexiconScorer(positive, negative)
-
-
 def score_with_model(
     spark: SparkSession, folder: str, scorer: sentiment.BatchScorer | None = None
 ) -> DataFrame:
-    """Score every current line with ``scorer`` (default: the lexicon rule in pandas), in Arrow
-    batches; failed rows get a null label and an ``error`` message."""
+    """Score every current line with a trained classifier.
+
+    By default the classifier is trained on the saved labels in Spark ML and runs there. A
+    ``scorer`` of the caller's own runs in Arrow batches instead; rows it fails on get a null
+    label and an ``error`` message.
+    """
     tables = Tables(spark, folder, ("text",))
-    model = scorer if scorer is not None else lexicon_scorer(tables.lexicon())
-    return sentiment.score_with_model(tables.lines, model)
+    if scorer is not None:
+        return sentiment.score_with_model(tables.lines, scorer)
+    return classify_lines(tables.lines, train_classifier(tables.lines, tables.scores()))
 
 
 def _credit_scores(tables: Tables) -> DataFrame:

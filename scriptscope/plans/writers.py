@@ -74,33 +74,16 @@ def weighted_log_odds(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(Tables(spark, folder, WRITER_LINE_COLUMNS))
 
 
-def most_credited_writers(counts: DataFrame, how_many: int = 4) -> DataFrame:
-    """The ``how_many`` writers with the most credits (ties by binary name order)."""
-    totals = counts.where(F.col("writer").isNotNull()).groupBy("writer").agg(F.sum("n").alias("_n"))
-    return totals.orderBy(F.col("_n").desc(), F.col("writer").asc()).limit(how_many).select("writer")
-
-
-def _keep_writers(scored: DataFrame, chosen: Sequence[str] | DataFrame | None) -> DataFrame:
-    if chosen is None:
-        return scored
-    if isinstance(chosen, DataFrame):
-        return scored.join(F.broadcast(chosen.select("writer")), "writer", "left_semi")
-    return scored.where(F.col("writer").isin(list(chosen)))
+def _keep_writers(scored: DataFrame, chosen: Sequence[str] | None) -> DataFrame:
+    return scored if chosen is None else scored.where(F.col("writer").isin(list(chosen)))
 
 
 def selected_writers(
     spark: SparkSession, folder: str, chosen: Sequence[str] | None = None
 ) -> DataFrame:
-    """Scored writer-speaker rows of the ``chosen`` writers (scores use all writers).
-
-    Without a list, the four writers with the most credits are chosen.
-    """
-    tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
-    counts = _writer_speaker_counts(tables)
-    scored = log_odds.weighted_log_odds(counts, "writer", "clean_speaker")
-    # The limit bounds the chosen table to a few rows, so the semi join broadcasts it.
-    picked = most_credited_writers(counts) if chosen is None else chosen
-    return _keep_writers(scored, picked).select("writer", "clean_speaker", "n", log_odds.SCORE)
+    """Scored writer-speaker rows of the ``chosen`` writers (default all); scores use all writers."""
+    scored = _scored(Tables(spark, folder, WRITER_LINE_COLUMNS))
+    return _keep_writers(scored, chosen).select("writer", "clean_speaker", "n", log_odds.SCORE)
 
 
 def top_k_per_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -21,13 +21,14 @@ def load_aliases(raw: DataFrame) -> DataFrame:
     per_key = raw.groupBy("alias_speaker_name").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("correct_name").alias("correct_name")
     )
-    key = F.when(
+    # The check is a filter, so it runs whatever columns the reader of the result asks for.
+    unique = F.when(
         F.col("_rows") > 1,
-        F.raise_error(F.lit("speaker alias table repeats an alias_speaker_name")),
-    ).otherwise(F.col("alias_speaker_name"))
+        F.raise_error(F.lit("speaker alias table repeats an alias_speaker_name")).cast("boolean"),
+    ).otherwise(F.lit(True))
     target = F.coalesce(F.col("correct_name"), F.lit(""))
-    return per_key.select(
-        key.cast("string").alias("alias_speaker_name"),
+    return per_key.where(unique).select(
+        "alias_speaker_name",
         target.alias("correct_name"),
         (target == "").alias("suppressed"),
     )

@@ -32,12 +32,16 @@ from scriptscope.streaming.upsert import append_batch
 
 def line_versions(stream: DataFrame, aliases: DataFrame) -> DataFrame:
     """Streaming aggregate: per line id, every credit of every version seen so far, as
-    ``versions`` (structs of ``ingested_at, seen_at, piece, clean_speaker``)."""
+    ``versions`` (structs of ``ingested_at, seen_at, piece, clean_speaker``), and ``batch_at``,
+    the ``seen_at`` of the current batch. Replays of a version are dropped first, so they never
+    add to the set."""
     lines = stream.where(is_valid_line()).select("id", "season", "episode", "character", "ingested_at")
+    lines = lines.dropDuplicates(["id", "ingested_at"])
     credits = clean_speakers(lines, aliases, keep=("ingested_at",))
     seen = credits.withColumn("seen_at", F.current_timestamp())
     entry = F.struct("ingested_at", "seen_at", "piece", "clean_speaker")
-    return seen.groupBy("id").agg(F.collect_set(entry).alias("versions"))
+    versions = seen.groupBy("id").agg(F.collect_set(entry).alias("versions"))
+    return versions.withColumn("batch_at", F.current_timestamp())
 
 
 def _credits_of(versions: Column, at: Column) -> Column:
@@ -64,8 +68,8 @@ def credit_changes(touched: DataFrame) -> DataFrame:
     """(clean_speaker, +1/-1) for the lines of one batch's update output whose counted version
     changed: the newest version of earlier batches is retracted, the newest overall added."""
     versions = F.col("versions")
-    now = F.array_max(F.transform(versions, lambda v: v["seen_at"]))
-    earlier = F.filter(versions, lambda v: v["seen_at"] < now)
+    # Not "before": after a restart the clock may be behind that of earlier batches.
+    earlier = F.filter(versions, lambda v: v["seen_at"] != F.col("batch_at"))
     after = F.array_max(F.transform(versions, lambda v: v["ingested_at"]))
     before = F.array_max(F.transform(earlier, lambda v: v["ingested_at"]))
     changed = touched.select(before.alias("_before"), after.alias("_after"), "versions").where(

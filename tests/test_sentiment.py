@@ -53,11 +53,35 @@ def test_profile_ratios_and_zero_denominators(spark, eight):
     assert [ranking[s].position for s in ("Cy", "Bo", "Ada")] == [1, 2, 3]
 
 
+def _good_or_bad(texts: pd.Series) -> pd.DataFrame:
+    """A made-up model: "good" is positive, "bad" negative, both mixed; no text has no label."""
+    rows = []
+    for text in texts:
+        good, bad = ("good" in text.lower(), "bad" in text.lower()) if text and text.strip() else (None, None)
+        label = {(True, False): "POSITIVE", (False, True): "NEGATIVE", (True, True): "MIXED", (False, False): "NEUTRAL"}
+        rows.append((label.get((good, bad)), 0.25, 0.25, 0.25, 0.25))
+    return pd.DataFrame(rows, columns=["sentiment", "mixed", "negative", "neutral", "positive"])
+
+
+def test_trained_classifier_learns_saved_labels(spark):
+    from scriptscope.operators.sentiment_model import classify_lines, train_classifier
+
+    rows = [(i, "what a lovely day" if i % 2 else "what a horrid day") for i in range(40)]
+    lines = spark.createDataFrame([*rows, (90, None), (91, "lovely")], "id bigint, text string")
+    scores = lines.where("id < 40").selectExpr("id", "if(id % 2 = 1, 'POSITIVE', 'NEGATIVE') as sentiment")
+    got = {r.id: r for r in classify_lines(lines, train_classifier(lines, scores)).collect()}
+    assert (got[0].sentiment, got[1].sentiment, got[91].sentiment) == ("NEGATIVE", "POSITIVE", "POSITIVE")
+    assert got[90].sentiment is None and got[90].positive is None
+    assert abs(got[0].mixed + got[0].negative + got[0].neutral + got[0].positive - 1) < 1e-9
+    assert train_classifier(lines, scores.where("false")) is None
+    assert classify_lines(lines, None).where("sentiment is null").count() == 42
+
+
 def test_model_scoring_matches_the_spark_rule_and_survives_failures(spark, eight):
     from scriptscope.plans.inputs import Tables
 
     lines = Tables(spark, eight, ("text",)).lines
-    lexicon_model = ops.LexiconScorer(["good"], ["bad"])
+    lexicon_model = _good_or_bad
     expected = {r.id: r.sentiment for r in sentiment.score_sentiment(spark, eight).collect()}
     got = {r.id: r.sentiment for r in ops.score_with_model(lines, lexicon_model).collect()}
     assert got == expected
@@ -78,7 +102,7 @@ def test_model_scoring_of_no_lines(spark, eight):
     from scriptscope.plans.inputs import Tables
 
     lines = Tables(spark, eight, ("text",)).lines.where("id < 0")
-    assert ops.score_with_model(lines, ops.LexiconScorer([], [])).count() == 0
+    assert ops.score_with_model(lines, _good_or_bad).count() == 0
 
 
 def test_score_csv_round_trip_keeps_nulls(spark):

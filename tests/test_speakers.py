@@ -97,3 +97,21 @@ def test_ingest_keeps_latest_version_and_quarantines_invalid_rows(spark):
     assert (report.raw_rows, report.replayed_rows, report.corrected_ids, report.invalid_rows, report.current_lines) == (
         6, 1, 1, 2, 2
     )
+
+
+def test_repeated_alias_key_fails_whatever_is_read(spark):
+    from scriptscope.sources.aliases import load_aliases
+
+    raw = spark.createDataFrame([("al", "ada"), ("al", "bo")], "alias_speaker_name string, correct_name string")
+    for read in (load_aliases(raw), load_aliases(raw).select("suppressed")):
+        with pytest.raises(Exception, match="repeats an alias_speaker_name"):
+            read.count()
+
+
+def test_selected_writers_defaults_to_all(spark, small_dir):
+    from scriptscope.plans import writers
+
+    every = writers.selected_writers(spark, small_dir)
+    names = sorted(r.writer for r in every.select("writer").distinct().collect() if r.writer)
+    some = writers.selected_writers(spark, small_dir, names[:1])
+    assert len(names) > 4 and {r.writer for r in some.collect()} == {names[0]}

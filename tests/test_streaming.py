@@ -73,7 +73,7 @@ def test_replayed_batch_counts_once(spark, odd_dir):
     assert got == {"Ada": 1, "Bo": 1, "Cy": 1}
 
 
-VERSIONS = "id bigint, versions array<struct<ingested_at:timestamp, seen_at:timestamp, piece:int, clean_speaker:string>>"
+VERSIONS = "id bigint, versions array<struct<ingested_at:timestamp, seen_at:timestamp, piece:int, clean_speaker:string>>, batch_at timestamp"
 
 
 def test_line_changes_follow_the_newest_version(spark):
@@ -88,17 +88,19 @@ def test_line_changes_follow_the_newest_version(spark):
     touched = spark.createDataFrame(
         [
             # Line 7, batch 1: first seen at t1, credited to Ada and Bo.
-            (7, [(t1, b1, 0, "Ada"), (t1, b1, 1, "Bo")]),
+            (7, [(t1, b1, 0, "Ada"), (t1, b1, 1, "Bo")], b1),
             # Line 8, batch 2: a late version (t0) after t1 was counted: nothing changes.
-            (8, [(t1, b1, 0, "Ada"), (t0, b2, 0, "Cy")]),
+            (8, [(t1, b1, 0, "Ada"), (t0, b2, 0, "Cy")], b2),
             # Line 9, batch 2: corrected at t2 to a suppressed speaker; Ada and Bo are retracted.
-            (9, [(t1, b0, 0, "Ada"), (t1, b0, 1, "Bo"), (t2, b2, 0, "")]),
+            (9, [(t1, b0, 0, "Ada"), (t1, b0, 1, "Bo"), (t2, b2, 0, "")], b2),
             # Line 10, batch 2: a replay of the counted version, delivered twice in this batch.
-            (10, [(t1, b0, 0, "Dee"), (t1, b2, 0, "Dee")]),
+            (10, [(t1, b0, 0, "Dee"), (t1, b2, 0, "Dee")], b2),
             # Line 11, batch 2: a new version naming the same speaker twice, both credits count.
-            (11, [(t0, b0, 0, "Ed"), (t2, b2, 0, "Ed"), (t2, b2, 1, "Ed")]),
+            (11, [(t0, b0, 0, "Ed"), (t2, b2, 0, "Ed"), (t2, b2, 1, "Ed")], b2),
+            # Line 12: corrected by a batch whose clock is behind that of the batch before.
+            (12, [(t1, b2, 0, "Flo"), (t2, b1, 0, "Gus")], b1),
         ],
         VERSIONS,
     )
     got = sorted(tuple(r) for r in credit_changes(touched).collect())
-    assert got == sorted([("Ada", 1), ("Bo", 1), ("Ada", -1), ("Bo", -1), ("Ed", -1), ("Ed", 1), ("Ed", 1)])
+    assert got == sorted([("Ada", 1), ("Bo", 1), ("Ada", -1), ("Bo", -1), ("Ed", -1), ("Ed", 1), ("Ed", 1), ("Flo", -1), ("Gus", 1)])
