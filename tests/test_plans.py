@@ -64,6 +64,9 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "text" not in scan.split("ReadSchema:")[1]
 
 
-def test_model_scoring_uses_arrow_batches(spark, small_dir):
-    plan = plan_text(sentiment.score_with_model(spark, small_dir))
-    assert "MapInPandas" in plan
+def test_only_a_scorer_of_the_callers_own_runs_in_arrow_batches(spark, small_dir):
+    own = sentiment.score_with_model(spark, small_dir, scorer=lambda texts: texts.to_frame())
+    trained = sentiment.score_with_model(spark, small_dir)
+    plans = [plan_text(df) for df in (own, trained)]
+    assert "MapInPandas" in plans[0]
+    assert "MapInPandas" not in plans[1] and "Python" not in plans[1]
