@@ -14,6 +14,7 @@ import inspect
 import sys
 
 from scriptscope.plans import presence, sentiment, speakers, streams, transcript, words, writers
+from scriptscope.plans.inputs import CuratedFolder
 
 MODULES = (transcript, speakers, presence, writers, words, sentiment, streams)
 
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job and write its result")
     run.add_argument("job")
     run.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
+    run.add_argument("--lines", help="curated lines table to read instead of the raw transcript")
     run.add_argument("--output", required=True, help="new path for the result")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     args = parser.parse_args(argv)
@@ -58,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"scriptscope-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.input)
+    folder = CuratedFolder(args.input, args.lines) if args.lines else args.input
+    result = available[args.job](spark, folder)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

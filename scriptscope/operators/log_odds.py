@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptscope.functions.stats import log_odds_score
+from scriptscope.operators.ordering import sequence_numbers
 from scriptscope.operators.reuse import materialize
 
 SCORE = "log_odds_weighted"
@@ -70,3 +71,20 @@ def order_within_group(
         rounded.asc_nulls_last(), F.col(feature_col).asc_nulls_first()
     )
     return df.withColumn("position", F.row_number().over(order).cast("int"))
+
+
+def rank_frequent(
+    scored: DataFrame, set_col: str, feature_col: str, min_n: int, score_col: str = SCORE
+) -> DataFrame:
+    """The scored rows with ``n >= min_n``, numbered together by falling rounded score.
+
+    +Infinity comes first and null last; ties go by set, then feature, in binary order with nulls
+    first. The cut comes after scoring, so it never changes a score.
+    """
+    order = [
+        F.round(F.col(score_col), 6).desc_nulls_last(),
+        F.col(set_col).asc_nulls_first(),
+        F.col(feature_col).asc_nulls_first(),
+    ]
+    placed = sequence_numbers(scored.where(F.col("n") >= min_n), order, "position")
+    return placed.withColumn("position", F.col("position").cast("int"))

@@ -49,8 +49,11 @@ def right_closed_histogram(values: DataFrame, column: str, width: int = 10) -> D
     With ``m`` the smallest value, the origin is ``o = w/2 + w*floor((m - w/2)/w)``; a value
     ``x`` falls in bin ``b = max(ceil((x - o)/w) - 1, 0)``, which spans ``(o + w*b, o + w*(b+1)]``
     (the first bin also holds its lower edge). Every bin from the first to the last non-empty
-    one is returned, empty ones with count 0; no rows for empty input.
+    one is returned, empty ones with count 0; no rows for empty input. ``width`` must be even, so
+    that the edges are whole numbers.
     """
+    if width < 2 or width % 2:
+        raise ValueError(f"the bin width must be a positive even number, not {width}")
     values = materialize(values.select(column), "histogram_values")
     half = width / 2.0
     lowest = values.agg(F.min(column)).scalar()
@@ -104,3 +107,34 @@ def presence_span(episodes: DataFrame, per_episode: DataFrame) -> DataFrame:
         _season_of(F.col("_last")).alias("last_season"),
         _episode_of(F.col("_last")).alias("last_episode"),
     )
+
+
+def ratings_with_and_without(counts: DataFrame) -> DataFrame:
+    """Per named speaker: rated episodes with and without it, and their mean ratings.
+
+    ``counts`` has a row per episode and speaker with ``rated_lines`` and ``rating_sum`` of the
+    lines that start with that speaker, so that every line counts once. An episode's rating is the
+    mean over its rated lines. The episodes without a speaker follow from the totals.
+    """
+    ratings = (
+        counts.groupBy("season", "episode")
+        .agg(F.try_divide(F.sum("rating_sum"), F.sum("rated_lines")).alias("rating"))
+        .where(F.col("rating").isNotNull())
+    )
+    episodes = ratings.agg(F.count(F.lit(1))).scalar()
+    total = ratings.agg(F.sum("rating")).scalar()
+    named = counts.where(is_named(F.col("clean_speaker"))).select("clean_speaker", "season", "episode")
+    present = (
+        named.join(ratings, ["season", "episode"], "left")
+        .groupBy("clean_speaker")
+        .agg(F.count("rating").alias("episodes_with"), F.sum("rating").alias("_sum"))
+    )
+    without = F.coalesce(episodes, F.lit(0)) - F.col("episodes_with")
+    rest = total - F.coalesce("_sum", F.lit(0.0))
+    return present.select(
+        "clean_speaker",
+        "episodes_with",
+        without.cast("bigint").alias("episodes_without"),
+        F.try_divide("_sum", "episodes_with").alias("rating_with"),
+        F.when(without > 0, rest / without).alias("rating_without"),
+    )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scriptscope.functions.stats import share
 from scriptscope.functions.tokens import word_tokens
 from scriptscope.operators.sentiment import LABELS, SCORE_NAMES
 
@@ -23,21 +26,24 @@ def _with_features(lines: DataFrame) -> DataFrame:
     )
 
 
+def labelled_lines(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """``id, text, sentiment`` of the lines with a saved label and a text."""
+    labels = scores.select("id", "sentiment").where(F.col("sentiment").isin(list(LABELS)))
+    return lines.select("id", "text").where(F.col("text").isNotNull()).join(labels, "id")
+
+
 def train_classifier(
     lines: DataFrame, scores: DataFrame, rows: int = LEARN_ROWS
 ) -> LogisticRegressionModel | None:
-    """Fit label probabilities to the words of lines (``id, text``) with a saved label.
+    """Fit a classifier to at most ``rows`` of the lines (``id, text``) with a saved label."""
+    labelled = labelled_lines(lines, scores)
+    return fit_classifier(labelled.orderBy(F.xxhash64("id"), "id").limit(rows))
 
-    Returns None if no line has one.
-    """
+
+def fit_classifier(labelled: DataFrame) -> LogisticRegressionModel | None:
+    """Fit label probabilities to the words of all ``labelled`` lines; None if there are none."""
     place = F.array_position(F.array(*map(F.lit, LABELS)), F.col("sentiment")) - 1
-    labelled = (
-        lines.select("id", "text")
-        .join(scores.select("id", place.cast("double").alias("_label")), "id")
-        .where("text is not null and _label >= 0")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(rows)
-    )
+    labelled = labelled.select("text", place.cast("double").alias("_label"))
     if labelled.isEmpty():
         return None
     learner = LogisticRegression(
@@ -69,3 +75,37 @@ def classify_lines(lines: DataFrame, model: LogisticRegressionModel | None) -> D
         ],
         F.lit(None).cast("string").alias("error"),
     )
+
+
+def predict_held_out(labelled: DataFrame, folds: int = 2) -> DataFrame:
+    """``labelled`` lines (``id, text, sentiment``) with the label ``predicted`` for each of them
+    by a classifier trained on the lines of the other folds.
+
+    Where the other folds are empty there is nothing to learn from, and the label is NEUTRAL.
+    """
+    fold = F.pmod(F.xxhash64("id"), F.lit(folds))
+    parts = []
+    for k in range(folds):
+        own = labelled.where(fold == k)
+        guesses = classify_lines(own, fit_classifier(labelled.where(fold != k)))
+        parts.append(guesses.select("id", F.coalesce("sentiment", F.lit("NEUTRAL")).alias("predicted")))
+    return labelled.join(reduce(DataFrame.unionByName, parts), "id")
+
+
+def label_quality(predictions: DataFrame) -> DataFrame:
+    """Precision and recall of ``predicted`` for each of the four labels in ``sentiment``."""
+    counts = predictions.groupBy("sentiment", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    rows = []
+    for label in LABELS:
+        known, guessed = F.col("sentiment") == label, F.col("predicted") == label
+        sums = [
+            F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+            for which in (known, guessed, known & guessed)
+        ]
+        names = ("lines", "predicted_lines", "correct_lines")
+        rows.append(F.struct(F.lit(label).alias("sentiment"), *[c.alias(n) for c, n in zip(sums, names, strict=True)]))
+    return counts.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows")).select(
+        "*",
+        share(F.col("correct_lines"), F.col("predicted_lines")).alias("precision"),
+        share(F.col("correct_lines"), F.col("lines")).alias("recall"),
+    )

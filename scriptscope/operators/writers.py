@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scriptscope.functions.stats import share
 from scriptscope.operators.joins import outer_pairs
 
 EPISODE_COLUMNS = ("season", "episode", "episode_name", "director", "writer", "imdb_rating")
@@ -77,3 +78,58 @@ def writer_episode_lines(writers: DataFrame, per_episode: DataFrame) -> DataFram
     return paired.select(
         "season", "episode", "writer", "n", "clean_speaker", "char_lines_per_episode"
     )
+
+
+def own_character_lines(counts: DataFrame, roles: DataFrame) -> DataFrame:
+    """How many lines acting writers' own characters get in the episodes they write and elsewhere.
+
+    ``counts`` is episode_speaker_counts, ``roles`` has a row per ``writer`` and the
+    ``clean_speaker`` it plays. A writer wrote an episode if any of its lines names the writer
+    among the ';'-separated pieces, white space around them aside.
+    """
+    keys = ["season", "episode"]
+    piece = F.explode(F.split(F.col("writer"), ";", -1))
+    wrote = counts.select(*keys, piece.alias("_piece")).select(
+        *keys, F.regexp_replace("_piece", r"^\s+|\s+$", "").alias("writer")
+    )
+    wrote = wrote.join(roles.select("writer").distinct(), "writer").distinct()
+    per_episode = counts.groupBy(*keys).agg(F.sum("credits").alias("credits"))
+    written = (
+        wrote.join(per_episode, keys)
+        .groupBy("writer")
+        .agg(F.count(F.lit(1)).alias("_own_episodes"), F.sum("credits").alias("_own_credits"))
+    )
+    cast = counts.join(roles.select("clean_speaker").distinct(), "clean_speaker").groupBy(
+        *keys, "clean_speaker"
+    ).agg(F.sum("credits").alias("credits"))
+    own = (
+        cast.join(wrote, keys)
+        .join(roles.distinct(), ["writer", "clean_speaker"])
+        .groupBy("writer", "clean_speaker")
+        .agg(F.sum("credits").alias("_own_lines"))
+    )
+    everywhere = cast.groupBy("clean_speaker").agg(F.sum("credits").alias("_lines"))
+    joined = (
+        roles.join(written, "writer", "left")
+        .join(own, ["writer", "clean_speaker"], "left")
+        .join(everywhere, "clean_speaker", "left")
+    )
+
+    def number(column: Column) -> Column:
+        return F.coalesce(column, F.lit(0)).cast("bigint")
+
+    own_episodes, own_lines = number(F.col("_own_episodes")), number(F.col("_own_lines"))
+    own_credits = number(F.col("_own_credits"))
+    episodes = number(per_episode.agg(F.count(F.lit(1))).scalar())
+    credits = number(per_episode.agg(F.sum("credits")).scalar())
+    other_lines = number(F.col("_lines")) - own_lines
+    return joined.select(
+        "writer",
+        "clean_speaker",
+        own_episodes.alias("own_episodes"),
+        (episodes - own_episodes).alias("other_episodes"),
+        own_lines.alias("own_lines"),
+        other_lines.alias("other_lines"),
+        share(own_lines, own_credits).alias("own_share"),
+        share(other_lines, credits - own_credits).alias("other_share"),
+    )

@@ -18,6 +18,21 @@ LABEL_COLUMNS = ("season", "episode", "character")
 EPISODE_COLUMNS = ("season", "episode", "episode_name", "director", "writer", "imdb_rating")
 
 
+class CuratedFolder(str):
+    """A folder whose current lines are read from the curated table at the path ``lines``.
+
+    Any job takes it in place of a plain folder. It then reads the one row per line that
+    ``ingest_transcript`` wrote, and need not de-duplicate the raw transcript again.
+    """
+
+    lines: str
+
+    def __new__(cls, folder: str, lines: str) -> CuratedFolder:
+        made = super().__new__(cls, folder)
+        made.lines = lines
+        return made
+
+
 class Tables:
     """The transcript, alias, score and word-list tables of ``folder``.
 
@@ -43,6 +58,9 @@ class Tables:
     @cached_property
     def lines(self) -> DataFrame:
         """Current lines (latest valid version per id) with ``id`` and the job's columns."""
+        if isinstance(self.folder, CuratedFolder):
+            curated = self.spark.read.parquet(self.folder.lines)
+            return curated.select(*dict.fromkeys(["id", *self.columns]))
         return current_lines(self.raw_lines(self.columns), list(self.columns))
 
     @cached_property

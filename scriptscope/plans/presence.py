@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scriptscope.operators import presence
 from scriptscope.operators.ordering import sequence_numbers
 from scriptscope.operators.reuse import materialize
-from scriptscope.plans.inputs import Tables
+from scriptscope.plans.inputs import LABEL_COLUMNS, Tables
 
 
 def episode_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,12 @@ def speaker_presence_span(spark: SparkSession, folder: str) -> DataFrame:
     )
     episodes = per_episode.select("season", "episode").distinct()
     return presence.presence_span(episodes, per_episode)
+
+
+def speaker_episode_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of the episodes with and without each named speaker."""
+    tables = Tables(spark, folder, (*LABEL_COLUMNS, "imdb_rating"))
+    rating = F.when(F.col("piece") == 0, F.col("imdb_rating"))
+    counts = tables.credits("imdb_rating").groupBy("season", "episode", "clean_speaker")
+    counts = counts.agg(F.count(rating).alias("rated_lines"), F.sum(rating).alias("rating_sum"))
+    return presence.ratings_with_and_without(materialize(counts, "episode_ratings"))

@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators import sentiment, writers
+from scriptscope.functions.tokens import word_tokens
+from scriptscope.operators import conversations, sentiment, writers
 from scriptscope.operators.audits import score_coverage
 from scriptscope.operators.ordering import sequence_numbers
 from scriptscope.operators.reuse import materialize
-from scriptscope.operators.sentiment_model import classify_lines, train_classifier
+from scriptscope.operators.sentiment_model import (
+    classify_lines,
+    fit_classifier,
+    label_quality,
+    labelled_lines,
+    predict_held_out,
+    train_classifier,
+)
 from scriptscope.plans.inputs import EPISODE_COLUMNS, Tables
 from scriptscope.sources.scores import (
     append_score_table,
     invalid_scores,
+    new_version,
     read_score_table,
     saved_scores,
     write_score_table,
@@ -29,10 +38,14 @@ def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.score_lines(tables.lines, tables.lexicon())
 
 
-def write_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every line once and save the scores, without text, to a new table; returns the
-    rows read back from it."""
-    path = f"{new_folder(spark, 'line_scores')}/scores"
+def write_scores(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Score every line once and save the scores, without text; returns the rows read back.
+
+    ``target`` is the folder of a lasting score table (default: a new one). Writing again adds a
+    version that replaces the earlier ones; ``current_version`` finds it for later reads and for
+    ``append_new_scores``.
+    """
+    path = new_version(target or new_folder(spark, "line_scores"))
     write_score_table(score_sentiment(spark, folder), path)
     return read_score_table(spark, path)
 
@@ -80,6 +93,28 @@ def score_with_model(
     return classify_lines(tables.lines, train_classifier(tables.lines, tables.scores()))
 
 
+def train_sentiment_classifier(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Train a classifier on all saved labels, save it, and report its quality on unseen lines.
+
+    The saved Spark ML model goes to the new path ``target`` (default: a new folder). The quality
+    comes from classifiers that never saw the lines they are judged on.
+    """
+    tables = Tables(spark, folder, ("text",))
+    labelled = labelled_lines(tables.lines, tables.scores()).where(F.size(word_tokens(F.col("text"))) > 0)
+    labelled = materialize(labelled, "labelled_lines")
+    if model := fit_classifier(labelled):
+        model.save(target or f"{new_folder(spark, 'sentiment_classifier')}/model")
+    return label_quality(predict_held_out(labelled))
+
+
+def speaker_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each two speakers talk with each other, and how positive their replies are."""
+    tables = Tables(spark, folder)
+    return conversations.conversations(tables.credits(), tables.scores())
+
+
 def _credit_scores(tables: Tables) -> DataFrame:
     return sentiment.lines_with_scores(tables.credits(), tables.scores())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators import presence, speakers
+from scriptscope.operators import name_typos, presence, speakers
 from scriptscope.operators.reuse import materialize
 from scriptscope.plans import inputs
 from scriptscope.plans.inputs import Tables
@@ -94,9 +94,10 @@ def speaker_leaderboard(spark: SparkSession, folder: str, main: int = 10) -> Dat
 def conditional_flags(spark: SparkSession, folder: str, main: int = 10) -> DataFrame:
     """Per named speaker: main-character flag and a flag for missing at least one episode."""
     tables = Tables(spark, folder)
-    credits = tables.credits()
-    board = speakers.leaderboard(speakers.rank_speakers(speakers.count_speakers(speakers.named_speakers(credits))), main)
-    per_episode = materialize(presence.lines_per_episode(credits), "lines_per_episode")
+    per_episode = materialize(presence.lines_per_episode(tables.credits()), "lines_per_episode")
+    counts = speakers.named_speakers(per_episode).groupBy("clean_speaker")
+    counts = counts.agg(F.sum("char_lines_per_episode").alias("n"))
+    board = speakers.leaderboard(speakers.rank_speakers(counts), main)
     absences = presence.speaker_absences(per_episode.select("season", "episode").distinct(), per_episode)
     joined = board.join(absences, "clean_speaker", "left")
     absent = F.when(F.col("episodes_with_no_lines") > 0, 1).otherwise(0).cast("int")
@@ -134,3 +135,15 @@ def alias_usage_audit(spark: SparkSession, folder: str) -> DataFrame:
 def load_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """The alias table with null targets read as ''; fails when an alias key repeats."""
     return Tables(spark, folder).aliases
+
+
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Names one edit away from a more frequent name, with what the alias table knows of them."""
+    tables = Tables(spark, folder)
+    pieces = speakers.with_squished(speakers.with_stripped(speakers.explode_speakers(tables.lines)))
+    names = pieces.where(F.col("squished") != "").groupBy(F.col("squished").alias("name"))
+    found = name_typos.suggest_aliases(
+        materialize(names.agg(F.count(F.lit(1)).alias("credits")), "label_names")
+    )
+    known = tables.aliases.select("alias_speaker_name", F.col("correct_name").alias("known_name"))
+    return found.join(known, "alias_speaker_name", "left")

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from scriptscope.operators import log_odds, speakers, writers
 from scriptscope.operators.reuse import materialize
 from scriptscope.plans.inputs import LABEL_COLUMNS, Tables
+from scriptscope.sources.tables import ROLE_COLUMNS, read_table
 
 EPISODE_COLUMNS = writers.EPISODE_COLUMNS
 # Line columns of jobs that pair credits with episode writers.
 WRITER_LINE_COLUMNS = (*LABEL_COLUMNS, *EPISODE_COLUMNS)
+# Writers that the short affinity report is about.
+REPORTED_WRITERS = ("Gideon Fairweather", "Orrin Thorne", "Ivo Varga", "Ada Moreau")
 
 
 def _metadata(tables: Tables) -> DataFrame:
@@ -115,6 +118,27 @@ def writer_speaker_affinity(
     return top_features(_scored(Tables(spark, folder, WRITER_LINE_COLUMNS)), "clean_speaker", chosen, k)
 
 
+def writer_speaker_affinity_chosen(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``writer_speaker_affinity`` for the four writers of the short report."""
+    return writer_speaker_affinity(spark, folder, REPORTED_WRITERS)
+
+
+def frequent_writer_speaker_pairs(spark: SparkSession, folder: str, min_n: int = 100) -> DataFrame:
+    """Writer-speaker pairs with at least ``min_n`` credits, ranked together by log-odds."""
+    scored = _scored(Tables(spark, folder, WRITER_LINE_COLUMNS))
+    ranked = log_odds.rank_frequent(scored, "writer", "clean_speaker", min_n)
+    return ranked.select("writer", "clean_speaker", "n", log_odds.SCORE, "position")
+
+
+def writer_own_character_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether acting writers give their own character more lines in the episodes they write."""
+    tables = Tables(spark, folder, WRITER_LINE_COLUMNS)
+    counts = materialize(
+        writers.episode_speaker_counts(tables.credits(*EPISODE_COLUMNS[2:])), "episode_speaker_counts"
+    )
+    return writers.own_character_lines(counts, read_table(spark, folder, "writer_roles", ROLE_COLUMNS))
+
+
 def season_speaker_log_odds(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted log-odds of each named speaker for each season, over all seasons."""
     named = speakers.named_speakers(Tables(spark, folder).credits())

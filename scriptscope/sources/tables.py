@@ -33,6 +33,7 @@ SCORE_COLUMNS = {
     "positive": "double",
 }
 STOP_WORD_COLUMNS = {"word": "string", "lexicon": "string"}
+ROLE_COLUMNS = {"writer": "string", "clean_speaker": "string"}
 LEXICON_COLUMNS = {"word": "string", "polarity": "int"}
 
 

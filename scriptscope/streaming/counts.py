@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scriptscope.operators.lines import invalid_lines, is_valid_line
 from scriptscope.operators.speakers import clean_speakers, is_named
-from scriptscope.streaming.upsert import append_batch
+from scriptscope.streaming.upsert import NO_TABLE, append_batch
 
 
 def line_versions(stream: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -103,7 +103,9 @@ def running_counts(spark: SparkSession, deltas: str) -> DataFrame:
     """Current counts: the deltas summed per speaker, each batch's rows counted once."""
     try:
         stored = spark.read.parquet(deltas)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE:
+            raise
         return spark.createDataFrame([], "clean_speaker string, n bigint")
     once = stored.dropDuplicates(["batch_id", "clean_speaker"])
     totals = once.groupBy("clean_speaker").agg(F.sum("delta").cast("bigint").alias("n"))

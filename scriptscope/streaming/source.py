@@ -25,12 +25,19 @@ def transcript_stream(
     return reader.parquet(directory)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str = "script_lines") -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str = "script_lines",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream table ``name`` of ``folder``, stored either as one file ``<name>.parquet`` or as a
     directory of that name."""
     path = table_path(folder, name)
-    files = spark.read.parquet(path).inputFiles()
-    single_file = any(f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
-    if single_file:
-        return transcript_stream(spark, folder.rstrip("/"), pattern=f"{name}.parquet")
-    return transcript_stream(spark, path)
+    table = spark.read.parquet(path)
+    # One row tells; only a table without rows needs its file list.
+    row = table.select("_metadata.file_path").first()
+    files = [row[0]] if row else table.inputFiles()
+    if any(f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+        return transcript_stream(spark, folder.rstrip("/"), f"{name}.parquet", max_files_per_trigger)
+    return transcript_stream(spark, path, max_files_per_trigger=max_files_per_trigger)

@@ -18,25 +18,46 @@ from pyspark.sql import functions as F
 from scriptscope.operators.lines import LINE_COLUMNS, current_lines, invalid_lines
 from scriptscope.streaming.source import TRANSCRIPT_SCHEMA
 
+# Error conditions of reading a table that nothing was written to yet.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def stored_versions(spark: SparkSession, table: str) -> DataFrame:
     """Every stored row version, with the ``batch_id`` that wrote it."""
     try:
         return spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE:
+            raise
         return spark.createDataFrame([], TRANSCRIPT_SCHEMA + ", batch_id int")
 
 
-def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The curated lines: per id, the newest stored version (exact replays collapse)."""
-    return current_lines(stored_versions(spark, table).select(*LINE_COLUMNS), LINE_COLUMNS)
-
-
-def compact(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write the current lines of the version ``table`` to the new path ``target``, one row
-    per id, and return them read back; later readers can start from it instead of replaying
-    every batch's versions. ``table`` is left as it is."""
-    current_table(spark, table).write.mode("errorifexists").parquet(target)
+def current_table(spark: SparkSession, table: str, compacted: str | None = None) -> DataFrame:
+    """The curated lines: per id, the newest stored version (exact replays collapse).
+
+    With ``compacted``, a table that ``compact`` wrote, only later batches of ``table`` are read.
+    """
+    versions = stored_versions(spark, table)
+    rows = versions.select(*LINE_COLUMNS)
+    if compacted is not None:
+        folded = spark.read.parquet(compacted)
+        last = folded.agg(F.max("through_batch")).first()[0]
+        later = versions if last is None else versions.where(F.col("batch_id") > last)
+        rows = later.select(*LINE_COLUMNS).unionByName(folded.select(*LINE_COLUMNS))
+    return current_lines(rows, LINE_COLUMNS)
+
+
+def compact(spark: SparkSession, table: str, target: str, compacted: str | None = None) -> DataFrame:
+    """Write the current lines of the version ``table`` to the new path ``target``, one row per
+    id, and return them read back.
+
+    ``through_batch`` records the last batch folded in, so that ``current_table`` can go on from
+    there while the stream keeps writing to ``table``, which is left as it is. ``compacted`` is the
+    result of an earlier call to start from.
+    """
+    last = stored_versions(spark, table).agg(F.max("batch_id")).first()[0]
+    lines = current_table(spark, table, compacted).withColumn("through_batch", F.lit(last).cast("int"))
+    lines.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

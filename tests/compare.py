@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("script_lines", "line_scores", "speaker_aliases", "stop_words", "sentiment_lexicon")
+TABLES = ("script_lines", "line_scores", "speaker_aliases", "stop_words", "sentiment_lexicon", "writer_roles")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
