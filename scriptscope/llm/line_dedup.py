@@ -18,11 +18,20 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scriptscope.llm.corpus import KEY, WHITE, documents, row_key, text_or_empty
+from scriptscope.llm.corpus import (
+    KEY,
+    WHITE,
+    broadcast_if_small,
+    documents,
+    row_key,
+    text_or_empty,
+)
 from scriptscope.operators.reuse import materialize
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
+# Shared lines are broadcast up to this many (24 bytes each); beyond, Spark shuffles the lines.
+BROADCAST_ROWS = 500_000
 _HASH = ["hash_a", "hash_b"]
 
 
@@ -71,6 +80,8 @@ def keep_bitmaps(
         .where(F.col("documents") >= min_documents)
         .select(*_HASH, "holder")
     )
+    # Small tables of shared lines go to the lines, so that a very common line is never gathered.
+    shared = broadcast_if_small(materialize(shared, "shared_lines"), BROADCAST_ROWS)
     lost = lines.join(shared, _HASH).where("key_id != holder")
     bit = F.expr("shiftleft(1L, pos % 64)")
     blocks = lost.groupBy(*KEY, F.expr("pos div 64").alias("block")).agg(
