@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptscope.llm.corpus import documents, fold
@@ -145,9 +145,12 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = LEARN_ROW
     """Train on the rows of ``docs`` that meet ``learn`` and have a ``toxic`` label of 0 or 1."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").where(learn)
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= LEARN_BYTES)
-    picked = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows)
+    toxic, clean = (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+        for label in (1, 0)
+    )
+    picked = toxic.unionByName(clean)
     sample = sorted(short.join(picked, "doc_id").select("doc_id", "text", "toxic").toLocalIterator())
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return train([r["text"] for r in sample], [r["toxic"] for r in sample], share)
