@@ -7,8 +7,10 @@ anchor per hundred bytes. An anchor matters only if the 200 bytes after it occur
 the suffix at the anchor is sorted.
 
 The sort is a distributed merge sort. Tasks sort the suffixes of their own texts into runs and cut
-them at common splitters. Runs are exchanged front-coded, without the prefix each suffix shares with
-the one before, and merged in loser trees that start every comparison behind the known prefix. The
+them at common splitters. Suffixes of a run that agree in all the bytes that count, after the anchor
+and before it, become one with a list of their places, so a passage that very many texts quote stays
+small. Runs are exchanged front-coded, without the prefix each suffix shares with the one before, and
+merged in loser trees that start every comparison behind the known prefix. The
 merged order also gives the length each suffix shares with its neighbours. With the bytes before the
 anchors, that tells the first and last string around an anchor that occurs again. All bytes between
 belong to one of those strings, since they start less than 400 bytes apart.
@@ -43,7 +45,7 @@ BROADCAST_ROWS = 500_000
 # Groups up to this size are compared pair by pair, larger ones by hashes.
 SMALL_GROUP = 256
 TEXT = ["text_a", "text_b"]
-_RUN = "part int, shared binary, sizes binary, tails binary, before_shared binary, before_sizes binary, before_tails binary, text_a binary, text_b binary, anchors binary"
+_RUN = "part int, shared binary, sizes binary, tails binary, before_shared binary, before_sizes binary, before_tails binary, times binary, text_a binary, text_b binary, anchors binary"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -115,7 +117,11 @@ def _runs(texts: DataFrame, splitters: list[int]) -> DataFrame:
         cuts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
         for low, high in zip(cuts, [*cuts[1:], len(found)], strict=True):
             suffixes, before, a, b, anchors = zip(*found[low:high], strict=True)
-            numbers = [np.array(x, "<i8").tobytes() for x in (a, b, anchors)]
+            contexts = list(zip(suffixes, before, strict=True))
+            new = [k for k, c in enumerate(contexts) if not k or c != contexts[k - 1]]
+            times = np.diff([*new, len(contexts)])
+            suffixes, before = zip(*[contexts[k] for k in new], strict=True)
+            numbers = [np.array(x, "<i8").tobytes() for x in (times, a, b, anchors)]
             row = (int(parts[low]), *front_code(suffixes), *front_code(before), *numbers)
             yield pd.DataFrame([row], columns=[c.split()[0] for c in _RUN.split(", ")])
 
@@ -207,10 +213,18 @@ def _merged_spans(runs: pd.DataFrame) -> pd.DataFrame:
         before.append(befores[run][given[run]])
         shared.append(known)
         given[run] += 1
-    low, high = repeated_offsets(np.array(shared), before)
+    offset = np.empty((2, len(order)), np.int64)
+    offset[:, order] = repeated_offsets(np.array(shared), before)
+    low, high = offset
+    # A suffix found several times in its run repeats with everything around it.
+    times = np.concatenate([np.frombuffer(x, "<i8") for x in runs["times"]])
+    sizes = np.concatenate([np.frombuffer(n, "<u2").astype(int) + np.frombuffer(t, "<u2") for n, t, _ in codes])
+    room = np.array([len(b) for own in befores for b in own])
+    whole = (times > 1) & (LENGTH - sizes <= room)
+    low[whole], high[whole] = (LENGTH - sizes)[whole], room[whole]
+    low, high = np.repeat(low, times), np.repeat(high, times)
     a, b, anchors = (
-        np.concatenate([np.frombuffer(x, "<i8") for x in runs[name]])[order]
-        for name in (*TEXT, "anchors")
+        np.concatenate([np.frombuffer(x, "<i8") for x in runs[name]]) for name in (*TEXT, "anchors")
     )
     hit = high >= 0
     return pd.DataFrame(
@@ -253,9 +267,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ).drop("id")
     anchors = materialize(_anchor_table(once), "anchors")
     single = anchors.select(*TEXT, F.inline(F.arrays_zip("anchors", "cores", "heads")))
-    again = single.groupBy("cores").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that a core which a large share of all texts hold is broadcast or, beyond that,
+    # split by Spark's skew join instead of gathered in one task.
+    again = materialize(
+        single.groupBy("cores").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cores"),
+        "repeated_cores",
+    )
     chosen = materialize(
-        single.join(again, "cores")
+        single.join(broadcast_if_small(again, BROADCAST_ROWS), "cores")
         .groupBy(*TEXT)
         .agg(F.collect_list("anchors").alias("anchors"), F.collect_list("heads").alias("heads")),
         "repeated_anchors",

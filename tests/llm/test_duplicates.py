@@ -10,6 +10,7 @@ import numpy as np
 from scriptscope.llm import line_dedup, near_duplicates, substring_dedup
 from scriptscope.llm.components import connected_components
 from scriptscope.llm.suffix_merge import common_prefix, front_code, front_decode, merge_runs
+from tests.llm.conftest import prose
 
 STRIP = " \t\n\x0b\x0c\r"
 FIRST = -(2**63)
@@ -66,21 +67,27 @@ def test_components_of_a_path_and_a_star(spark):
     assert {tuple(r) for r in got} == {(i, 10) for i in range(10, 31)} | {(i, 50) for i in range(50, 60)}
 
 
-def test_repeated_strings_are_removed_everywhere(odd_docs, odd_rows):
-    data = [(text or "").encode() for _, text, *_ in odd_rows]
+def _without_repeats(data):
+    """Brute force: bytes removed, removed runs and what is left of each text."""
     seen = defaultdict(int)
     for d in data:
         for i in range(len(d) - 399):
             seen[d[i : i + 400]] += 1
-    expected = []
-    for (doc_id, *_), d in zip(odd_rows, data, strict=True):
+    for d in data:
         gone = np.zeros(len(d), bool)
         for i in range(len(d) - 399):
             if seen[d[i : i + 400]] > 1:
                 gone[i : i + 400] = True
         runs = int(gone[:1].sum()) + int((np.diff(gone.astype(int)) == 1).sum())
-        kept = bytes(np.frombuffer(d, np.uint8)[~gone])
-        expected.append((str(doc_id), len(d), int(gone.sum()), runs, kept))
+        yield int(gone.sum()), runs, bytes(np.frombuffer(d, np.uint8)[~gone])
+
+
+def test_repeated_strings_are_removed_everywhere(odd_docs, odd_rows):
+    data = [(text or "").encode() for _, text, *_ in odd_rows]
+    expected = [
+        (str(doc_id), len(d), *found)
+        for (doc_id, *_), d, found in zip(odd_rows, data, _without_repeats(data), strict=True)
+    ]
     got = [
         (str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
         for r in substring_dedup.remove_repeated(odd_docs).collect()
@@ -88,6 +95,18 @@ def test_repeated_strings_are_removed_everywhere(odd_docs, odd_rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_passages_quoted_by_many_documents(spark):
+    # One passage long enough for equal surroundings of its middle, one that just reaches the limit.
+    long, short = prose(70, 300), prose(71, 90)
+    short = short.encode()[:400].decode("utf-8", "ignore")
+    texts = [prose(300 + i, 30 + i) + "|" + (long if i % 2 else short) + "|" + prose(400 + i, 40) for i in range(40)]
+    texts += [long[-450:], short[:-1], texts[0][-600:] + "!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    expected = {i: row for i, row in enumerate(_without_repeats([t.encode() for t in texts]))}
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.remove_repeated(docs).collect()}
+    assert got == expected
+
+
 def test_large_groups_of_suffixes_agree_with_pairs(monkeypatch):
     r = np.random.default_rng(1)
     core = b"c" * 200
