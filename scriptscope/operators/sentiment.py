@@ -157,14 +157,7 @@ def scored_only(credit_scores: DataFrame) -> DataFrame:
 
 def sentiment_counts(scored: DataFrame) -> DataFrame:
     """Per named speaker: scored credits and credits per label (MIXED only in the total)."""
-    named = scored.where(is_named(F.col("clean_speaker")))
-    label = F.col("sentiment")
-    return named.groupBy("clean_speaker").agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(label == "POSITIVE").alias("positive_lines"),
-        F.count_if(label == "NEUTRAL").alias("neutral_lines"),
-        F.count_if(label == "NEGATIVE").alias("negative_lines"),
-    )
+    return label_counts(scored.where(is_named(F.col("clean_speaker"))), ["clean_speaker"])
 
 
 def share_columns() -> list[Column]:
@@ -180,11 +173,11 @@ def ratio_column() -> Column:
     return guarded_ratio(F.col("positive_lines"), F.col("negative_lines")).alias("sentiment_ratio")
 
 
-def label_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys``: scored rows in total and per label (MIXED only in the total)."""
+def label_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: rows with a label in total and per label (MIXED only in the total)."""
     label = F.col("sentiment")
-    return scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_lines"),
+    return rows.groupBy(*keys).agg(
+        F.count(label).alias("total_lines"),
         F.count_if(label == "POSITIVE").alias("positive_lines"),
         F.count_if(label == "NEUTRAL").alias("neutral_lines"),
         F.count_if(label == "NEGATIVE").alias("negative_lines"),

@@ -32,6 +32,7 @@ from scriptscope.sources.storage import new_folder
 # Label count columns of a sentiment profile.
 LABEL_COUNTS = ("total_lines", "positive_lines", "neutral_lines", "negative_lines")
 
+
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Label and four scores for every current line, by the lexicon rule, once per line."""
     tables = Tables(spark, folder, ("text",))
@@ -199,16 +200,7 @@ def writer_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
     # and the writer list; it is stored since both sides read it, so the lines are
     # de-duplicated once.
     labelled = tables.lines.join(scores, "id", "left")
-    label = F.col("sentiment")
-    per_row = materialize(
-        labelled.groupBy(*EPISODE_COLUMNS).agg(
-            F.count(label).alias("total_lines"),
-            F.count_if(label == "POSITIVE").alias("positive_lines"),
-            F.count_if(label == "NEUTRAL").alias("neutral_lines"),
-            F.count_if(label == "NEGATIVE").alias("negative_lines"),
-        ),
-        "episode_labels",
-    )
+    per_row = materialize(sentiment.label_counts(labelled, EPISODE_COLUMNS), "episode_labels")
     per_episode = (
         per_row.groupBy("season", "episode")
         .agg(*[F.sum(c).alias(c) for c in LABEL_COUNTS])
