@@ -1,12 +1,12 @@
 """Find documents that contain passages of benchmark items, tolerating replaced words.
 
-Words are runs of letters and digits, lower-cased. Two fixed masks over a window of twelve words
-each look at every other word, so a replaced word is ignored by one of them. All windows of the
-benchmark are hashed under both masks, and every fourth window of each document: any shared
-passage of fifteen words holds one of those. Equal hashes only propose an alignment of item and
-document; the words around the hit are then compared one by one.
+Words are runs of letters and digits, lower-cased. Three fixed masks each look at six words of a
+window. Whichever three of fifteen words are replaced, one of the masks fits between them, so
+hashing every window of the benchmark and of the documents under all masks finds every shared
+passage. Equal hashes only propose an alignment of item and document; the words around the hit are
+then compared one by one.
 
-Null and empty texts match nothing. Passages under fifteen words are no evidence. Rows that
+Null and empty texts match nothing. Fewer than twelve equal words are no evidence. Rows that
 repeat an item or a document each count with their own text.
 """
 
@@ -19,12 +19,11 @@ from scriptscope.llm.corpus import KEY, documents, row_key, text_or_empty
 from scriptscope.operators.reuse import materialize
 from scriptscope.sources.tables import read_table
 
-SPAN = 12
-STRIDE = 4
-MASKS = (tuple(range(0, SPAN, 2)), tuple(range(1, SPAN, 2)))
 # Of PASSAGE aligned words, at least MATCHED must be equal.
-PASSAGE = SPAN + STRIDE - 1
+PASSAGE = 15
 MATCHED = 12
+# Any MATCHED of PASSAGE positions contain one of these masks, moved along.
+MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 8, 9, 11), (0, 1, 2, 8, 9, 10))
 # Benchmark hashes are broadcast up to this many rows (24 bytes each); beyond, Spark shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -34,22 +33,23 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(df: DataFrame, stride: int) -> DataFrame:
-    """Explode ``words`` into ``pos`` and ``seed``, a row per mask and ``stride``-th window."""
-
-    def window(i: Column) -> Column:
-        hashes = [
-            F.xxhash64(F.lit(n), *[F.get(F.col("words"), i + k) for k in mask])
-            for n, mask in enumerate(MASKS)
-        ]
-        return F.struct(i.alias("pos"), F.array(*hashes).alias("seeds"))
-
-    starts = F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(stride))
+def _seeds(df: DataFrame) -> DataFrame:
+    """Explode ``words`` into ``pos`` and ``seed``, a row per mask and window."""
+    words, pos = F.col("words"), F.col("pos")
+    shortest = min(mask[-1] for mask in MASKS)
+    starts = F.sequence(F.lit(0), F.size(words) - shortest - 1)
+    seeds = [
+        F.when(
+            pos + mask[-1] < F.size(words),
+            F.xxhash64(F.lit(n), *[F.get(words, pos + k) for k in mask]),
+        )
+        for n, mask in enumerate(MASKS)
+    ]
     keep = [c for c in df.columns if c != "words"]
     return (
-        df.where(F.size("words") >= SPAN)
-        .select(*keep, F.inline(F.transform(starts, window)))
-        .select(*keep, "pos", F.explode("seeds").alias("seed"))
+        df.select(*keep, "words", F.explode(F.when(F.size(words) >= MATCHED, starts)).alias("pos"))
+        .select(*keep, "pos", F.explode(F.array(*seeds)).alias("seed"))
+        .where(F.col("seed").isNotNull())
     )
 
 
@@ -58,16 +58,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: ``doc_id, item_id, start`` (word position in the document where the item would
     begin), ``matched_words, item_words`` (bigint). A passage is shared if, in some fifteen
-    aligned words, at least twelve are equal.
+    aligned words (or all words of a shorter item), at least twelve are equal.
     """
     items = materialize(
         benchmark.select("item_id", word_hashes(text_or_empty()).alias("words")).where(
-            F.size("words") >= PASSAGE
+            F.size("words") >= MATCHED
         ),
         "benchmark_words",
     )
     item_seeds = materialize(
-        _seeds(items.select("item_id", F.xxhash64("words").alias("item_key"), "words"), 1)
+        _seeds(items.select("item_id", F.xxhash64("words").alias("item_key"), "words"))
         .select("item_key", F.col("pos").alias("item_pos"), "seed")
         .distinct(),
         "benchmark_seeds",
@@ -77,7 +77,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", *row_key(), "text")
     worded = texts.select(*KEY, word_hashes(text_or_empty()).alias("words"))
     hits = materialize(
-        _seeds(worded, STRIDE)
+        _seeds(worded)
         .join(item_seeds, "seed")
         .select(*KEY, "item_key", (F.col("pos") - F.col("item_pos")).alias("start"))
         .distinct(),
@@ -101,7 +101,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     best = F.array_max(
         F.transform(
-            F.sequence(F.lit(1), F.size("equal") - PASSAGE + 1),
+            F.sequence(F.lit(1), F.greatest(F.size("equal") - PASSAGE + 1, F.lit(1))),
             lambda i: total(F.slice("equal", i, PASSAGE)),
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from scriptscope.llm import decontamination, language, quality, toxicity
@@ -26,6 +28,23 @@ def test_benchmark_passages_with_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.benchmark_overlaps(no_docs, bench).count() == 0
 
 
+def test_short_benchmark_passages_with_any_three_words_replaced(spark):
+    # Documents made up for this test: each holds an edited copy of one item.
+    items = {n: prose(600 + n, n).split() for n in (12, 14, 15, 20)}
+    edits = [(15, gone) for gone in combinations(range(15), 3)]
+    edits += [(20, (*gone, 15, 17, 19)) for gone in combinations(range(15), 3)]
+    edits += [(12, ()), (14, (3, 9))]
+    too_many = [(12, (5,)), (14, (0, 5, 9)), (15, (2, 6, 9, 12)), (20, (5, 8, 11, 14))]
+    rows = []
+    for i, (n, gone) in enumerate(edits + too_many):
+        copy = " ".join("other" if k in gone else w for k, w in enumerate(items[n]))
+        rows.append((i, f"{prose(2000 + i, i % 5)} {copy} {prose(4000 + i, i % 3)}"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, bench).collect()}
+    assert got == {(i, n) for i, (n, _) in enumerate(edits)}
+
+
 def test_quality_rejects_junk_among_its_own_kind(spark, odd_docs, odd_rows, no_docs):
     rows = [(i, prose(i, 120), "aa", "s") for i in range(80)]
     rows.append((100, " ".join(f"{w}$$$" for w in prose(200, 120).split()), "aa", "s"))
