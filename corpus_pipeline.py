@@ -19,7 +19,7 @@ from scriptscope.llm import (
     toxicity,
 )
 from scriptscope.llm.byte_pair import tokenizer_path
-from scriptscope.llm.corpus import DOCUMENT_COLUMNS, documents
+from scriptscope.llm.corpus import DOCUMENT_COLUMNS, KEY, documents, row_key
 from scriptscope.operators.reuse import materialize
 from scriptscope.sources.tables import read_table
 
@@ -39,19 +39,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = materialize(
-        classes.where("doc_id != class_id").select("doc_id").distinct(), "similar_documents"
+    """Keep the document with the smallest id of every class of near duplicates.
+
+    Rows are told apart by a number of their own, since ids may be null (which counts as the
+    smallest) or repeat. Of rows with equal id and text, one stays, also if the text is empty.
+    """
+    number = F.monotonically_increasing_id().alias("row")
+    rows = materialize(docs.select(*DOCUMENT_COLUMNS, *row_key(), number), "numbered_documents")
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "text"))
+    kept = (
+        classes.select(F.col("doc_id").alias("row"), "class_id")
+        .join(rows.select("row", *KEY), "row")
+        .groupBy("class_id")
+        .agg(F.min(F.struct("key_id", "row", "key_text")).alias("first"))
+        .groupBy("first.key_id", "first.key_text")
+        .agg(F.min("first.row").alias("row"))
     )
-    return docs.join(others, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    others = materialize(rows.select("row").join(kept, "row", "left_anti"), "similar_documents")
+    return rows.join(others, "row", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
-    found = decontamination.benchmark_overlaps(docs, read_table(spark, folder, "benchmark"))
-    leaked = materialize(found.select("doc_id").distinct(), "leaked_documents")
-    return docs.join(leaked, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    found = decontamination.rows_with_passages(docs, read_table(spark, folder, "benchmark"))
+    leaked = materialize(found, "leaked_documents")
+    keyed = docs.select(*DOCUMENT_COLUMNS, *row_key())
+    return keyed.join(leaked, KEY, "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

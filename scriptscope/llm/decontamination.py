@@ -53,13 +53,8 @@ def _seeds(df: DataFrame) -> DataFrame:
     )
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item that share a passage.
-
-    Columns: ``doc_id, item_id, start`` (word position in the document where the item would
-    begin), ``matched_words, item_words`` (bigint). A passage is shared if, in some fifteen
-    aligned words (or all words of a shorter item), at least twelve are equal.
-    """
+def _shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id``, row key, ``item_id`` and ``found`` for every alignment that shares a passage."""
     items = materialize(
         benchmark.select("item_id", word_hashes(text_or_empty()).alias("words")).where(
             F.size("words") >= MATCHED
@@ -86,7 +81,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_words = items.select("item_id", F.xxhash64("words").alias("item_key"), "words")
     aligned = (
         texts.join(hits, KEY)
-        .select("doc_id", "item_key", "start", word_hashes(text_or_empty()).alias("doc_words"))
+        .select("doc_id", *KEY, "item_key", "start", word_hashes(text_or_empty()).alias("doc_words"))
         .join(item_words, "item_key")
     )
     equal = F.transform(
@@ -110,6 +105,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where(best >= MATCHED)
         .select(
             "doc_id",
+            *KEY,
             "item_id",
             F.struct(
                 total(F.col("equal")).cast("bigint").alias("matched_words"),
@@ -117,12 +113,29 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 F.size("words").cast("bigint").alias("item_words"),
             ).alias("found"),
         )
+    )
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document and benchmark item that share a passage.
+
+    Columns: ``doc_id, item_id, start`` (word position in the document where the item would
+    begin), ``matched_words, item_words`` (bigint). A passage is shared if, in some fifteen
+    aligned words (or all words of a shorter item), at least twelve are equal.
+    """
+    return (
+        _shared_passages(docs, benchmark)
         .groupBy("doc_id", "item_id")
         .agg(F.max("found").alias("found"))
         .select("doc_id", "item_id", "found.start", "found.matched_words", "found.item_words")
     )
 
 
+def rows_with_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The distinct row keys of ``docs`` whose own text shares a passage with an item."""
+    return _shared_passages(docs, benchmark).select(*KEY).distinct()
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of ``folder`` that share a passage with its ``benchmark`` items."""
     return benchmark_overlaps(documents(spark, folder), read_table(spark, folder, "benchmark"))
