@@ -3,8 +3,8 @@
 Words are runs of letters and digits, lower-cased. Three fixed masks each look at six words of a
 window. Whichever three of fifteen words are replaced, one of the masks fits between them, so
 hashing every window of the benchmark and of the documents under all masks finds every shared
-passage. Equal hashes only propose an alignment of item and document; the words around the hit are
-then compared one by one.
+passage. Equal hashes only propose an alignment of item and document; the aligned words are then
+compared one by one, for all alignments of a document and an item in one row.
 
 Null and empty texts match nothing. Fewer than twelve equal words are no evidence. Rows that
 repeat an item or a document each count with their own text.
@@ -53,8 +53,28 @@ def _seeds(df: DataFrame) -> DataFrame:
     )
 
 
+def _compared(start: Column) -> Column:
+    """Compare ``words`` with ``doc_words`` from ``start`` on: ``matched`` equal words in all, and
+    ``best``, the most among ``PASSAGE`` neighbours."""
+
+    def equal(i: Column) -> Column:
+        same = F.get("doc_words", start + i) == F.get("words", i)
+        return F.when(same, 1).otherwise(0)
+
+    def step(so_far: Column, i: Column) -> Column:
+        near = so_far["near"] + equal(i) - equal(i - PASSAGE)
+        return F.struct(
+            near.alias("near"),
+            F.greatest(so_far["best"], near).alias("best"),
+            (so_far["matched"] + equal(i)).alias("matched"),
+        )
+
+    none = F.struct(*[F.lit(0).alias(name) for name in ("near", "best", "matched")])
+    return F.aggregate(F.sequence(F.lit(0), F.size("words") - 1), none, step)
+
+
 def _shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, row key, ``item_id`` and ``found`` for every alignment that shares a passage."""
+    """``doc_id``, row key, ``item_id`` and ``found``, the best alignment that shares a passage."""
     items = materialize(
         benchmark.select("item_id", word_hashes(text_or_empty()).alias("words")).where(
             F.size("words") >= MATCHED
@@ -75,44 +95,28 @@ def _shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _seeds(worded)
         .join(item_seeds, "seed")
         .select(*KEY, "item_key", (F.col("pos") - F.col("item_pos")).alias("start"))
-        .distinct(),
+        .distinct()
+        .groupBy(*KEY, "item_key")
+        .agg(F.collect_list("start").alias("starts")),
         "benchmark_hits",
     )
     item_words = items.select("item_id", F.xxhash64("words").alias("item_key"), "words")
     aligned = (
         texts.join(hits, KEY)
-        .select("doc_id", *KEY, "item_key", "start", word_hashes(text_or_empty()).alias("doc_words"))
+        .select("doc_id", *KEY, "item_key", "starts", word_hashes(text_or_empty()).alias("doc_words"))
         .join(item_words, "item_key")
     )
-    equal = F.transform(
-        "words",
-        lambda w, i: F.when(
-            (F.col("start") + i >= 0) & (F.get(F.col("doc_words"), F.col("start") + i) == w), 1
-        ).otherwise(0),
-    )
-
-    def total(flags: Column) -> Column:
-        return F.aggregate(flags, F.lit(0), lambda a, x: a + x)
-
-    best = F.array_max(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size("equal") - PASSAGE + 1, F.lit(1))),
-            lambda i: total(F.slice("equal", i, PASSAGE)),
-        )
+    compared = F.transform("starts", lambda s: F.struct(s.alias("start"), _compared(s).alias("words")))
+    passages = F.transform(
+        F.filter(compared, lambda a: a["words"]["best"] >= MATCHED),
+        lambda a: F.struct(
+            a["words"]["matched"].cast("bigint").alias("matched_words"),
+            a["start"].cast("bigint").alias("start"),
+            F.size("words").cast("bigint").alias("item_words"),
+        ),
     )
-    return (
-        aligned.withColumn("equal", equal)
-        .where(best >= MATCHED)
-        .select(
-            "doc_id",
-            *KEY,
-            "item_id",
-            F.struct(
-                total(F.col("equal")).cast("bigint").alias("matched_words"),
-                F.col("start").cast("bigint").alias("start"),
-                F.size("words").cast("bigint").alias("item_words"),
-            ).alias("found"),
-        )
+    return aligned.select("doc_id", *KEY, "item_id", F.array_max(passages).alias("found")).where(
+        F.col("found").isNotNull()
     )
 
 
