@@ -9,7 +9,7 @@ catch it. Documents at a large Mahalanobis distance from that centre are rejecte
 Words are runs of characters other than space, tab, line feed, vertical tab, form feed and
 carriage return. Null and empty texts have no words and fail. Null languages and sources are
 groups of their own. Groups with under MIN_GROUP documents are judged with the other small groups
-of their language; if those are too few as well, only the plain rules apply.
+of their language; if those are too few as well, with such documents of all languages.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
         lines.alias("_lines"),
     )
     # A window's hash fills the upper bits and its position the lower ones, so sorting plain
-    # numbers brings equal windows together; long texts give up hash bits for position bits.
+    # numbers brings equal windows together. Position bits replace hash bits, so the windows found
+    # are compared again by their whole hashes.
     sized = base.select(
         "*",
         F.when(F.col("word_chars") == 0, 0).otherwise(F.size("_hashes")).alias("_size"),
@@ -81,14 +82,25 @@ def word_counts(docs: DataFrame) -> DataFrame:
                                                   get(_hashes, i + 2)), _bits) | i, 0L)))"""
         ).alias("_windows"),
     )
-    repeated = packed.select(
+    likely = packed.select(
         "*",
         F.expr(
             """sort_array(transform(
-                 filter(_windows, (x, i) ->
-                   coalesce(shiftright(x, _bits) = shiftright(get(_windows, i - 1), _bits), false)
-                   or coalesce(shiftright(x, _bits) = shiftright(get(_windows, i + 1), _bits), false)),
-                 x -> x & (shiftleft(1L, _bits) - 1)))"""
+                 transform(
+                   filter(_windows, (x, i) ->
+                     coalesce(shiftright(x, _bits) = shiftright(get(_windows, i - 1), _bits), false)
+                     or coalesce(shiftright(x, _bits) = shiftright(get(_windows, i + 1), _bits), false)),
+                   x -> int(x & (shiftleft(1L, _bits) - 1))),
+                 p -> struct(xxhash64(get(_hashes, p), get(_hashes, p + 1), get(_hashes, p + 2)) as h, p)))"""
+        ).alias("_likely"),
+    )
+    repeated = likely.select(
+        "*",
+        F.expr(
+            """sort_array(transform(
+                 filter(_likely, (x, i) -> coalesce(x.h = get(_likely, i - 1).h, false)
+                                        or coalesce(x.h = get(_likely, i + 1).h, false)),
+                 x -> x.p))"""
         ).alias("_repeated"),
     )
     return repeated.select(
@@ -99,7 +111,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.expr(
             """aggregate(transform(_repeated, (p, i) ->
-                 least(3L, coalesce(get(_repeated, i + 1) - p, 3L))), 0L, (a, x) -> a + x)"""
+                 least(3, coalesce(get(_repeated, i + 1) - p, 3))), 0L, (a, x) -> a + x)"""
         ).alias("n_repeat_words"),
     )
 
@@ -194,7 +206,7 @@ def quality_verdicts(
 ) -> DataFrame:
     """Per row: ``doc_id``, the counts, ``base_failed``, ``kept`` and ``distance``.
 
-    ``distance`` is null for rows that fail the plain rules or whose group is too small.
+    ``distance`` is null for rows that fail the plain rules.
     """
     counted = materialize(
         word_counts(docs.select("doc_id", "text", "lang", "source")).withColumn(
@@ -206,39 +218,40 @@ def quality_verdicts(
     )
     named = counted.select(
         "*",
-        F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("group_lang"),
+        F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("_lang"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
     )
-    passed = named.where(~F.col("base_failed") & (F.col("n_words") > 0))
-    sizes = passed.groupBy("group_lang", "_source").agg(F.count(F.lit(1)).alias("_members"))
+    judged = ~F.col("base_failed") & (F.col("n_words") > 0)
+    passed = named.where(judged)
+    sizes = passed.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_members"))
     large = F.col("_members") >= MIN_GROUP
     groups = sizes.withColumn("group_source", F.when(large, F.col("_source")).otherwise("*"))
+    pooled = groups.groupBy("_lang", "group_source").agg(F.sum("_members").alias("_pooled"))
+    enough = F.col("_pooled") >= MIN_GROUP
     judged_groups = materialize(
-        groups.join(
-            groups.groupBy(*_GROUP).agg(F.sum("_members").alias("_pooled")), _GROUP
-        )
-        .where(F.col("_pooled") >= MIN_GROUP)
-        .select("group_lang", "_source", "group_source"),
+        groups.join(pooled, ["_lang", "group_source"]).select(
+            "_lang",
+            "_source",
+            F.when(enough, F.col("_lang")).otherwise("*").alias("group_lang"),
+            F.when(enough, F.col("group_source")).otherwise("*").alias("group_source"),
+        ),
         "quality_groups",
     )
-    stats = passed.join(judged_groups, ["group_lang", "_source"]).select(
+    stats = passed.join(judged_groups, ["_lang", "_source"]).select(
         "doc_id",
         *COUNTS,
         *_GROUP,
         *[F.expr(formula).alias(name) for name, (formula, _) in STATISTICS.items()],
     )
     columns = ["doc_id", *COUNTS]
-    judged = robust_distances(stats).select(
+    verdicts = robust_distances(stats).select(
         *columns,
         F.lit(False).alias("base_failed"),
         (F.col("distance") <= MAX_DISTANCE).alias("kept"),
         "distance",
     )
-    unjudged = named.join(judged_groups, ["group_lang", "_source"], "left").where(
-        F.col("base_failed") | F.col("group_source").isNull()
-    )
-    return judged.unionByName(
-        unjudged.select(
+    return verdicts.unionByName(
+        named.where(~judged).select(
             *columns,
             "base_failed",
             (~F.col("base_failed")).alias("kept"),

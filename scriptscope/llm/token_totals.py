@@ -4,9 +4,10 @@ A batch of changes adds the counts of the documents as they are now and subtract
 had before, so inserts, deletes and revisions are all the same sum. Only these sums are stored, a
 few rows per batch; totals are the sum over all batches and never need the corpus again.
 
-A batch first writes its sums under a random attempt name and then appends one row to the table of
-commits. Totals read, for every batch, only the attempt that was committed first. A batch that is
-sent again after a failure, or twice at once, therefore counts once.
+A batch first writes its sums to a new folder under a random attempt name, then one commit row to
+another. Totals read, for every batch, only the attempt that was committed first. Attempts share no
+folder that one of them could clean up, so a batch that is sent again after a failure, or twice at
+once, counts once.
 
 Null sources and languages are groups of their own; null and empty texts count as documents with
 no tokens. A group whose documents are all gone is left out of the totals.
@@ -21,13 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.llm.byte_pair import VOCABULARY, tokenizer_path, word_ids
-from scriptscope.llm.corpus import documents, text_or_empty
-from scriptscope.sources.storage import new_folder
+from scriptscope.llm.byte_pair import word_ids
+from scriptscope.llm.corpus import text_or_empty
 
 KEYS = ["source", "lang", "tokenizer"]
-_SUMS = "batch string, attempt string, source string, lang string, tokenizer string, documents bigint, tokens bigint"
-_COMMITS = "batch string, attempt string, committed_at timestamp"
+_SUMS = "batch string, source string, lang string, tokenizer string, documents bigint, tokens bigint, attempt string"
+_COMMITS = "batch string, committed_at timestamp, attempt string"
 
 
 def count_tokens(docs: DataFrame, path: str, version: str) -> DataFrame:
@@ -55,7 +55,7 @@ def commit_changes(
     counts of revised and deleted ones, both as ``count_tokens`` returns them.
     """
     spark = after.sparkSession
-    attempt = uuid.uuid4().hex
+    attempt = f"attempt=a{uuid.uuid4().hex}"
 
     def signed(df: DataFrame, sign: int) -> DataFrame:
         return df.select(
@@ -70,14 +70,12 @@ def commit_changes(
     sums = changes.groupBy(*KEYS).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
     )
-    sums.select(
-        F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), *KEYS, "documents", "tokens"
-    ).write.mode("append").parquet(f"{root}/sums")
+    sums.select(F.lit(batch).alias("batch"), *KEYS, "documents", "tokens").write.parquet(
+        f"{root}/sums/{attempt}"
+    )
     spark.range(1).select(
-        F.lit(batch).alias("batch"),
-        F.lit(attempt).alias("attempt"),
-        F.current_timestamp().alias("committed_at"),
-    ).write.mode("append").parquet(f"{root}/commits")
+        F.lit(batch).alias("batch"), F.current_timestamp().alias("committed_at")
+    ).write.parquet(f"{root}/commits/{attempt}")
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -93,12 +91,3 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents != 0 or tokens != 0")
     )
-
-
-def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the documents of ``folder``, loaded as the first batch of a new table."""
-    root = new_folder(spark, "token_totals")
-    version = VOCABULARY.removesuffix(".json")
-    counts = count_tokens(documents(spark, folder), tokenizer_path(VOCABULARY), version)
-    commit_changes(root, "first load", counts)
-    return token_totals(spark, root)

@@ -17,6 +17,15 @@ def _rows(docs):
     return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
 
 
+def test_all_stages_on_odd_and_on_no_documents(spark, odd_dir, tmp_path):
+    done = corpus_pipeline.run(spark, odd_dir)
+    total = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
+    assert done.columns == ["doc_id", "ids"] and total / 2 < done.count() < total
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_one_row_of_similar_texts_stays_whatever_the_ids(spark):
     a, b, c, d, e = (prose(700 + i, 80) for i in range(5))
     rows = [(1, a), (1, a), (2, a + " end"), (3, a), (3, b), (4, b + " end"), (3, c)]

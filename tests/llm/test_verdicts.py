@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -45,6 +48,38 @@ def test_short_benchmark_passages_with_any_three_words_replaced(spark):
     assert got == {(i, n) for i, (n, _) in enumerate(edits)}
 
 
+def test_repeated_words_match_in_linear_time(spark):
+    # One document and one item of a single word, repeated: every alignment is a match.
+    docs = spark.createDataFrame([(1, "again " * 100_000), (2, prose(97, 50))], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, "again " * 40)], "item_id bigint, text string")
+    got = decontamination.benchmark_overlaps(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.matched_words) for r in got] == [(1, 1, 99_960, 40)]
+
+
+def test_word_counts_equal_plain_ones(spark):
+    r = random.Random(8)
+    texts = ["".join(r.choices(["a", "b ", "c\n", " ", "d\t", "é$ ", "|", "\n\n", "\x0b", "a b c "], k=r.randint(0, 300))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in quality.word_counts(docs).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id])
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
+        lines = [x for x in texts[row.doc_id].split("\n") if x.strip(" \t\n\x0b\x0c\r")]
+        assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
+        assert row.n_symbols == sum(c in "#*$%&|<>" for c in texts[row.doc_id])
+        assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+
+
+def test_rare_languages_are_judged_together(spark):
+    rows = [(i, prose(i, 120), f"lang {i % 20}", "s") for i in range(60)]
+    rows.append((100, " ".join(f"{w}$$$" for w in prose(200, 120).split()), "a language of its own", None))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    got = quality.quality_verdicts(docs).collect()
+    assert all(r.distance is not None for r in got)
+    assert [r.doc_id for r in got if not r.kept] == [100]
+
+
 def test_quality_rejects_junk_among_its_own_kind(spark, odd_docs, odd_rows, no_docs):
     rows = [(i, prose(i, 120), "aa", "s") for i in range(80)]
     rows.append((100, " ".join(f"{w}$$$" for w in prose(200, 120).split()), "aa", "s"))
