@@ -14,7 +14,7 @@ from scriptscope.functions.stats import share
 from scriptscope.functions.tokens import word_tokens
 from scriptscope.operators.sentiment import LABELS, SCORE_NAMES
 
-# Lines learned from, picked by a hash of their id; more rows hardly move a linear model.
+# Lines learned from, about; more rows hardly move a linear model.
 LEARN_ROWS = 200_000
 BUCKETS = 1 << 14
 
@@ -35,9 +35,15 @@ def labelled_lines(lines: DataFrame, scores: DataFrame) -> DataFrame:
 def train_classifier(
     lines: DataFrame, scores: DataFrame, rows: int = LEARN_ROWS
 ) -> LogisticRegressionModel | None:
-    """Fit a classifier to at most ``rows`` of the lines (``id, text``) with a saved label."""
-    labelled = labelled_lines(lines, scores)
-    return fit_classifier(labelled.orderBy(F.xxhash64("id"), "id").limit(rows))
+    """Fit a classifier to the lines (``id, text``) with a saved label, or to about ``rows`` of them.
+
+    Lines are picked by a hash of their id, so every task decides on its own lines and no task
+    gathers the picked ones.
+    """
+    labelled = scores.where(F.col("sentiment").isNotNull()).count()
+    if labelled > rows:
+        scores = scores.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(rows / labelled * (1 << 30)))
+    return fit_classifier(labelled_lines(lines, scores))
 
 
 def fit_classifier(labelled: DataFrame) -> LogisticRegressionModel | None:

@@ -46,6 +46,11 @@ def speaker_name_words(credits: DataFrame) -> DataFrame:
     return names.select(F.explode(word_tokens(F.col("clean_speaker"))).alias("word")).distinct()
 
 
+def episode_words(tokens: DataFrame) -> DataFrame:
+    """Word occurrences ``n`` per (season, episode, word)."""
+    return tokens.groupBy("season", "episode", "word").agg(F.sum("n").alias("n"))
+
+
 def words_with_writers(writers: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per (season, episode, writer, word): writer copies times word occurrences.
 

@@ -53,6 +53,15 @@ def explode_writers(metadata: DataFrame) -> DataFrame:
     return pieces.groupBy("season", "episode", "writer").agg(F.count(F.lit(1)).alias("n"))
 
 
+def credited_writers(metadata: DataFrame) -> DataFrame:
+    """The distinct writers of each episode (``season, episode, writer``), white space around their
+    names aside. Empty names are left out, so an unsigned episode has no row."""
+    piece = F.explode(F.split(F.col("writer"), ";", -1)).alias("_piece")
+    name = F.regexp_replace("_piece", r"^\s+|\s+$", "").alias("writer")
+    pieces = metadata.select("season", "episode", piece)
+    return pieces.select("season", "episode", name).where(F.col("writer") != "").distinct()
+
+
 def lines_with_writers(credits: DataFrame, writers: DataFrame) -> DataFrame:
     """Every credit paired with every co-writer of its episode (inner join on the episode)."""
     table = writers.select("season", "episode", "writer", F.col("n").alias("copies"))

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from scriptscope.functions.tokens import word_tokens
 from scriptscope.operators import conversations, sentiment, writers
+from scriptscope.operators import mood as moods
 from scriptscope.operators.audits import score_coverage
 from scriptscope.operators.ordering import sequence_numbers
+from scriptscope.operators.presence import episode_list
 from scriptscope.operators.reuse import materialize
+from scriptscope.operators.speakers import named_speakers
 from scriptscope.operators.sentiment_model import (
     classify_lines,
     fit_classifier,
@@ -116,6 +119,12 @@ def speaker_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return conversations.conversations(tables.credits(), tables.scores())
 
 
+def speaker_mood_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each speaker grows more positive or more negative over the show, with the error."""
+    tables = Tables(spark, folder)
+    return moods.mood_trend(named_speakers(tables.credits()), tables.scores(), episode_list(tables.lines))
+
+
 def _credit_scores(tables: Tables) -> DataFrame:
     return sentiment.lines_with_scores(tables.credits(), tables.scores())
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scriptscope.operators import log_odds, speakers, words
+from scriptscope.operators import authorship, log_odds, speakers, topics, words, writers
+from scriptscope.operators.reuse import materialize
 from scriptscope.plans.inputs import EPISODE_COLUMNS, LABEL_COLUMNS, Tables
 from scriptscope.plans.writers import _writers, top_features
 
@@ -91,3 +92,21 @@ def speaker_distinctive_words(spark: SparkSession, folder: str, k: int = 10) ->
     top = log_odds.top_k_per_group(scored, "clean_speaker", k)
     placed = log_odds.order_within_group(top, "clean_speaker", "word")
     return placed.select("clean_speaker", "word", "n", log_odds.SCORE, "position")
+
+
+def _episode_words(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Stored kept word counts per episode, and the distinct writers of each signed episode."""
+    uses = words.episode_words(_kept(Tables(spark, folder, TEXT_COLUMNS)))
+    metadata = writers.episode_metadata(Tables(spark, folder, EPISODE_COLUMNS).lines)
+    credited = materialize(writers.credited_writers(metadata), "credited_writers")
+    return materialize(uses, "episode_words"), credited
+
+
+def writer_topics(spark: SparkSession, folder: str, k: int = topics.TOPICS) -> DataFrame:
+    """Learn ``k`` topics from the words of the episodes and show each writer's share of each."""
+    return topics.writer_topics(*_episode_words(spark, folder), k)
+
+
+def likely_writers(spark: SparkSession, folder: str, best: int = 3) -> DataFrame:
+    """For every episode that names no writer, the ``best`` writers whose words are most like its own."""
+    return authorship.suggest_writers(*_episode_words(spark, folder), best)
