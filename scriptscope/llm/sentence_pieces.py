@@ -8,8 +8,8 @@ merges along their common border decide; a token sequence is the encoding exactl
 neighbours are compatible. Ids are then read from the
 end of the table backwards.
 
-Pieces hold spaces (written as a low bar) only at their start, so words are encoded one by one and
-each worker remembers those it has met. Characters outside the vocabulary become bytes. Null and
+Pieces hold spaces (written as a low bar) only at their start, so words are encoded one by one, and
+those met before are remembered until the task ends. Characters outside the vocabulary become bytes. Null and
 empty texts have no ids. The model file is opened on the executors, so it must have the same path
 on every machine.
 """
@@ -33,9 +33,9 @@ from scriptscope.llm.corpus import documents
 
 MODEL = "piece_bpe_32k.model"
 BAR = "▁"
-# Words and token pairs a worker remembers; beyond, it forgets them and starts again.
-REMEMBERED = 600_000
-PAIRS = 300_000
+# Words and token pairs remembered at a time (about 60 and 20 MB); beyond, all are forgotten.
+REMEMBERED = 250_000
+PAIRS = 200_000
 # Marks that the vocabulary never joins to a letter before them (checked when a model is loaded)
 # end a chunk of letters; other chunks reach up to the next bar or line end.
 MARKS = ",.;:!?|)*%$&#"
@@ -184,6 +184,11 @@ class PieceEncoder:
                 known[chunk] = self._chunk(chunk)
         return array("I", b"".join(map(known.__getitem__, chunks))).tolist()
 
+    def forget(self) -> None:
+        """Free the memory of words and pairs; Spark keeps a worker for later stages."""
+        self.known = {}
+        self.compatible = {}
+
     def joined(self, ids: list[int]) -> str:
         """The ids as decimal numbers, separated by commas."""
         return ",".join(map(self.decimal.__getitem__, ids))
@@ -208,6 +213,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
                 part = batch.iloc[start : start + 200]
                 ids = [np.array(encoder.encode(text), np.int32) for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "ids": ids})
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, ids array<int>")
 
@@ -240,6 +246,7 @@ def encode_digests(docs: DataFrame, path: str) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInPandas(
         run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
