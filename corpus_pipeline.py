@@ -24,8 +24,18 @@ from scriptscope.operators.reuse import materialize
 from scriptscope.sources.tables import read_table
 
 
+# Rows that a Python worker gets at a time. Texts can be long, and Spark's default would put most of a
+# partition into memory several times over.
+BATCH_ROWS = 500
+
+
+def _short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity score is at least ``toxicity.REJECT_AT``."""
+    _short_batches(spark)
     model = toxicity.fit(documents(spark, folder), read_table(spark, folder, "labels"), F.lit(True))
     scored = toxicity.score_toxicity(docs, model)
     return scored.where(F.col("score") < toxicity.REJECT_AT).select(*DOCUMENT_COLUMNS)
@@ -44,6 +54,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Rows are told apart by a number of their own, since ids may be null (which counts as the
     smallest) or repeat. Of rows with equal id and text, one stays, also if the text is empty.
     """
+    _short_batches(spark)
     number = F.monotonically_increasing_id().alias("row")
     rows = materialize(docs.select(*DOCUMENT_COLUMNS, *row_key(), number), "numbered_documents")
     classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "text"))
@@ -69,6 +80,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document."""
+    _short_batches(spark)
     return sentence_pieces.encode_documents(docs, tokenizer_path(sentence_pieces.MODEL)).select(
         "doc_id", "ids"
     )
