@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from scriptscope.plans import presence, sentiment, speakers, streams, transcript, words, writers
+from scriptscope.plans import presence, reports, sentiment, speakers, streams, transcript, words, writers
 from scriptscope.plans.inputs import CuratedFolder
 
-MODULES = (transcript, speakers, presence, writers, words, sentiment, streams)
+MODULES = (transcript, speakers, presence, writers, words, sentiment, streams, reports)
 
 
 def jobs() -> dict[str, object]:

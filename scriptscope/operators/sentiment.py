@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from scriptscope.functions.stats import guarded_ratio, share
 from scriptscope.functions.tokens import word_tokens
 from scriptscope.operators.speakers import is_named
+from scriptscope.sources.scores import LABELS, SCORE_NAMES
 
-LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED")
-SCORE_NAMES = ("mixed", "negative", "neutral", "positive")
 SCORE_SCHEMA = "id bigint, sentiment string, mixed double, negative double, neutral double, positive double"
 
 

@@ -25,12 +25,12 @@ from scriptscope.plans.inputs import EPISODE_COLUMNS, Tables
 from scriptscope.sources.scores import (
     append_score_table,
     invalid_scores,
-    new_version,
     read_score_table,
     saved_scores,
     write_score_table,
 )
 from scriptscope.sources.storage import new_folder
+from scriptscope.sources.versions import new_version, publish
 
 # Label count columns of a sentiment profile.
 LABEL_COUNTS = ("total_lines", "positive_lines", "neutral_lines", "negative_lines")
@@ -51,6 +51,7 @@ def write_scores(spark: SparkSession, folder: str, target: str | None = None) ->
     """
     path = new_version(target or new_folder(spark, "line_scores"))
     write_score_table(score_sentiment(spark, folder), path)
+    publish(spark, path)
     return read_score_table(spark, path)
 
 

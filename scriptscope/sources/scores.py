@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,18 +71,6 @@ def write_score_table(scores: DataFrame, path: str, fmt: str = "parquet") -> Non
         writer.parquet(path)
 
 
-def new_version(target: str) -> str:
-    """A new folder for the next version of the score table kept in ``target``."""
-    stamp = dt.datetime.now(dt.UTC).strftime("v%Y%m%dT%H%M%S.%f")
-    return f"{target.rstrip('/')}/version={stamp}"
-
-
-def current_version(spark: SparkSession, target: str) -> str:
-    """The folder of the newest version written to ``target``; earlier ones no longer count."""
-    newest = spark.read.parquet(target).agg(F.max("version")).first()[0]
-    return f"{target.rstrip('/')}/version={newest}"
-
-
 def append_score_table(scores: DataFrame, path: str) -> None:
     """Add score rows to the Parquet table at ``path``; existing files are left untouched."""
     scores.select(*SCORE_COLUMNS).write.mode("append").parquet(path)

@@ -12,7 +12,8 @@ from scriptscope.operators.name_typos import suggest_aliases
 from scriptscope.operators.presence import ratings_with_and_without
 from scriptscope.plans import presence, sentiment, speakers, transcript, writers
 from scriptscope.plans.inputs import CuratedFolder
-from scriptscope.sources.scores import current_version, read_score_table
+from scriptscope.sources.scores import read_score_table
+from scriptscope.sources.versions import current_version
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.tables import write_folder
 
