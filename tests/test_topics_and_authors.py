@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
 from scriptscope.operators.authorship import suggest_writers
 from scriptscope.operators.topics import writer_topics
 from scriptscope.operators.writers import credited_writers
+from scriptscope.plans import words
 
 USES = "season int, episode int, word string, n bigint"
 
@@ -41,3 +44,12 @@ def test_unsigned_episodes_point_to_the_writer_with_their_words(spark):
     uses += [(2, 1, "sea", 4), (2, 1, "ship", 1), (2, 2, "case", 2), (2, 2, "unheard", 1)]
     got = suggest_writers(spark.createDataFrame(uses, USES), credited, 1).collect()
     assert {(r.season, r.episode, r.writer, r.words, r.position) for r in got} == {(2, 1, "Nell", 5, 1), (2, 2, "Omar", 3, 1)}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_every_writers_topic_shares_sum_to_one(spark, request, which):
+    rows = words.writer_topics(spark, request.getfixturevalue(which)).collect()
+    totals = defaultdict(float)
+    for r in rows:
+        totals[r.writer] += r.share
+    assert len(rows) == 8 * len(totals) > 8 and all(abs(t - 1) < 1e-6 for t in totals.values())
