@@ -8,6 +8,8 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scriptscope.operators.reuse import materialize
+
 TOPICS = 8
 # Topics are told by the words with most uses; rarer ones say little about an episode's subject.
 VOCABULARY = 5_000
@@ -61,7 +63,8 @@ def writer_topics(uses: DataFrame, credited: DataFrame, topics: int = TOPICS) ->
         return spark.createDataFrame(
             [], "writer string, topic int, share double, topic_words array<string>"
         )
-    vectors = word_vectors(uses, words)
+    # Every iteration of the learner reads the vectors again.
+    vectors = materialize(word_vectors(uses, words), "episode_vectors")
     model = learn_topics(vectors, topics)
     described = [
         (row["topic"], [words[i] for i in row["termIndices"]])
