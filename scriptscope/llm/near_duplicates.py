@@ -1,12 +1,16 @@
 """Group texts whose five-word shingles have a Jaccard similarity of at least 0.8.
 
-Candidates come from a MinHash forest. Each of ``TREES`` tries sorts texts by a sequence of minimum
-hashes; texts with a common prefix are candidates. The longest prefix is tried first and then
-shortened until two texts at exactly the wanted similarity meet in some trie with probability
-``RECALL``. Texts that share a prefix are tied to one of them, not paired, and tied texts form
-candidate groups. Inside these, every pair is verified on its exact shingle sets. Large groups are
-cut into blocks, and each pair of blocks is a task of bounded size that returns a row per text:
-the number of its links and the text it is tied to.
+Candidates come from a forest of MinHash tries. A text has one label per trie: ``LEVELS`` minimum
+hashes of a byte each, most significant first, so that texts with a common prefix are neighbours in
+the sorted trie. The search starts at whole labels and shortens the prefix level by level, until two
+texts at exactly the wanted similarity meet in some trie with probability ``RECALL``. At every
+length, only prefixes whose texts are not yet tied together are looked at. There, full signatures
+(the labels of all tries) are compared, and texts that seem similar are tied. Weak likeness therefore
+never chains texts into one group, however large the corpus.
+
+Inside the tied groups every pair is verified on its exact shingle sets. Large prefixes and groups are
+cut into blocks, and each pair of blocks is a piece of bounded size that returns a row per text,
+not per pair.
 
 Words are separated by white space and compared in lower case. Texts of one to four words have one
 shingle, the whole text; null and empty texts have none and resemble nothing. Rows that repeat a
@@ -23,26 +27,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptscope.llm.components import connected_components
-from scriptscope.llm.corpus import WHITE, WHITE_RUN, documents, text_or_empty
+from scriptscope.llm.corpus import (
+    WHITE,
+    WHITE_RUN,
+    broadcast_if_small,
+    documents,
+    text_or_empty,
+)
 from scriptscope.operators.reuse import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
 TREES = 32
-LONGEST_PREFIX = 10
+LEVELS = 8
 RECALL = 0.9999
+# Full signatures may fall short of the wanted similarity by so many standard deviations.
+DEVIATIONS = 5
 SEED = 11
 # A block of a candidate group holds about so many texts and words.
 BLOCK_TEXTS = 256
 BLOCK_WORDS = 1_000_000
+# A task compares the signatures of about so many texts at a time.
+BUNDLE_TEXTS = 4096
 # Ids of candidates are broadcast up to this many (8 bytes each); beyond, Spark shuffles texts.
 BROADCAST_ROWS = 500_000
 _COLUMNS = 4096
+_PAIRS = 20_000
 
 
 def prefix_length(similarity: float, trees: int = TREES, recall: float = RECALL) -> int:
     """The longest prefix under which texts of ``similarity`` meet in some trie often enough."""
-    length = LONGEST_PREFIX
+    length = LEVELS
     while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
         length -= 1
     return length
@@ -65,18 +80,14 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return np.unique(total)
 
 
-def prefix_keys(shingles: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
-    """Per trie, a hash of the first ``length`` minimum hashes of a text."""
+def trie_labels(shingles: np.ndarray) -> np.ndarray:
+    """Per trie, the label of a text: a byte of each of ``LEVELS`` minimum hashes, as a bigint."""
     random = np.random.default_rng(SEED)
-    factors = random.integers(0, 2**63, (trees * LONGEST_PREFIX, 1), np.uint64) * 2 + 1
-    factors = factors.reshape(trees, LONGEST_PREFIX)[:, :length].reshape(-1, 1)
+    factors = random.integers(0, 2**63, (TREES * LEVELS, 1), np.uint64) * 2 + 1
     least = np.full(len(factors), 2**64 - 1, np.uint64)
     for start in range(0, len(shingles), 512):
         np.minimum(least, (shingles[start : start + 512] * factors).min(1), out=least)
-    keys = np.arange(trees, dtype=np.uint64)
-    for column in least.reshape(trees, length).T:
-        keys = _mixed(keys + column)
-    return keys.view(np.int64)
+    return (_mixed(least) >> np.uint64(56)).astype(np.uint8).view(">i8").astype(np.int64)
 
 
 def _word_hashes() -> Column:
@@ -85,7 +96,7 @@ def _word_hashes() -> Column:
     return F.when(bare == "", F.array().cast("array<bigint>")).otherwise(hashes)
 
 
-def _signatures(docs: DataFrame, length: int) -> DataFrame:
+def _signatures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -94,12 +105,12 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
                 if len(shingles):
                     order = np.arange(1, len(shingles) + 1, dtype=np.uint64)
                     sums = shingles.sum(), _mixed(shingles * np.uint64(3) + order).sum()
-                    keys = prefix_keys(shingles, length)
-                    rows.append((doc_id, *np.array(sums, np.uint64).view(np.int64), len(words), keys))
-            yield pd.DataFrame(rows, columns=["id", "set_a", "set_b", "n_words", "prefixes"])
+                    labels = trie_labels(shingles)
+                    rows.append((doc_id, *np.array(sums, np.uint64).view(np.int64), len(words), labels))
+            yield pd.DataFrame(rows, columns=["id", "set_a", "set_b", "n_words", "labels"])
 
     return docs.select(_id(), _word_hashes().alias("words")).mapInPandas(
-        run, "id bigint, set_a bigint, set_b bigint, n_words bigint, prefixes array<bigint>"
+        run, "id bigint, set_a bigint, set_b bigint, n_words bigint, labels array<bigint>"
     )
 
 
@@ -107,6 +118,123 @@ def _id() -> Column:
     return F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("id")
 
 
+def _prefixes(texts: DataFrame, length: int, *columns: str) -> DataFrame:
+    """``tree, prefix`` of the given length for every text and trie, with ``columns``."""
+    return texts.select(*columns, F.posexplode("labels").alias("tree", "label")).select(
+        *columns, "tree", F.shiftrightunsigned("label", 8 * (LEVELS - length)).alias("prefix")
+    )
+
+
+def _sharing(texts: DataFrame, length: int) -> DataFrame:
+    """``id, labels`` of the texts that share a prefix of ``length`` with another one."""
+    prefixes = _prefixes(texts, length, "id")
+    shared = prefixes.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = broadcast_if_small(
+        materialize(shared.select("tree", "prefix"), "shared_prefixes"), BROADCAST_ROWS
+    )
+    ids = prefixes.join(shared, ["tree", "prefix"], "left_semi").select("id").distinct()
+    return texts.select("id", "labels").join(ids, "id", "left_semi")
+
+
+def ties_in_bundle(bundle: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Tie texts of equal ``piece`` whose signatures agree in at least the share ``least``.
+
+    ``bundle`` has ``piece, part, id, labels``. Texts of one piece are compared across its parts 0 and 1, or
+    all with each other in part 2. Returns ``a, b``: a text and the one that stands for its ties.
+    """
+    bundle = bundle.sort_values("piece", kind="stable")
+    piece, part, ids = (bundle[name].to_numpy() for name in ("piece", "part", "id"))
+    codes = np.stack(bundle["labels"].to_list()).astype(">i8").view(np.uint8)
+    ends = np.searchsorted(piece, piece, "right")
+    left, right = [], []
+    rows = np.arange(len(ids))
+    for distance in range(1, len(ids)):
+        rows = rows[rows + distance < ends[rows]]
+        if not len(rows):
+            break
+        meant = rows[(part[rows] == 2) | (part[rows] != part[rows + distance])]
+        for start in range(0, len(meant), _PAIRS):
+            some = meant[start : start + _PAIRS]
+            alike = some[(codes[some] == codes[some + distance]).mean(1) >= least]
+            left.append(alike)
+            right.append(alike + distance)
+    root = np.arange(len(ids))
+    if left:
+        i, j = np.concatenate(left), np.concatenate(right)
+        before = None
+        while before is None or (root != before).any():
+            before = root.copy()
+            np.minimum.at(root, i, root[j])
+            np.minimum.at(root, j, root[i])
+            root = root[root]
+    tied = root != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
+
+
+def _ties(texts: DataFrame, length: int, similarity: float) -> DataFrame:
+    """``a, b``: ties between similar texts under common prefixes of ``length``.
+
+    ``texts`` has ``id, labels, component``. Prefixes whose texts are all in one component are left
+    out, and of prefixes with the same texts in several tries, one is looked at.
+    """
+    prefixes = _prefixes(texts, length, "id", "component")
+    groups = (
+        prefixes.groupBy("tree", "prefix")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("component").alias("least"),
+            F.max("component").alias("most"),
+            F.bit_xor(F.xxhash64("id")).alias("members"),
+        )
+        .where("least < most")
+        .groupBy("n", "least", "most", "members")
+        .agg(F.min(F.struct("tree", "prefix")).alias("first"))
+        .select("first.*", "n", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+    )
+    groups = materialize(groups, "open_prefixes")
+    bundles = (groups.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // BUNDLE_TEXTS + 1
+    own, other = F.col("own"), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    pieces = (
+        prefixes.join(
+            broadcast_if_small(groups.select("tree", "prefix", "blocks"), BROADCAST_ROWS),
+            ["tree", "prefix"],
+        )
+        .select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("own"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+        .select(
+            "id",
+            F.xxhash64("tree", "prefix", low, high).alias("piece"),
+            F.when(own == other, 2).when(own > other, 1).otherwise(0).alias("part"),
+        )
+        .join(texts.select("id", "labels"), "id")
+    )
+    room = DEVIATIONS * (similarity * (1 - similarity) / (TREES * LEVELS)) ** 0.5
+
+    def run(bundle: pd.DataFrame) -> pd.DataFrame:
+        return ties_in_bundle(bundle, similarity - room)
+
+    return pieces.groupBy(F.pmod("piece", F.lit(bundles)).alias("bundle")).applyInPandas(
+        run, "a bigint, b bigint"
+    )
+
+
+def candidate_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``id, component`` for texts (``id, labels``) that the forest ties to others."""
+    shortest = prefix_length(similarity)
+    sharing = materialize(_sharing(texts, shortest), "texts_with_shared_prefixes")
+    groups = sharing.select("id", F.col("id").alias("component")).limit(0)
+    for length in range(LEVELS, shortest - 1, -1):
+        placed = sharing.join(groups, "id", "left").select(
+            "id", "labels", F.coalesce("component", "id").alias("component")
+        )
+        ties = materialize(_ties(placed, length, similarity), "similar_signatures")
+        if not ties.isEmpty():
+            known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            groups = connected_components(ties.unionByName(known))
+    return groups
+
+
 def links_in_block(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Verify the pairs of a block: ``id, tied_to, links`` for the texts that have a link.
 
@@ -197,20 +325,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     connect. ``n_links`` counts the other different texts that resemble this one, ``n_copies``
     the documents with the same shingles, itself included.
     """
-    signatures = materialize(_signatures(docs, prefix_length(similarity)), "minhash_prefixes")
+    signatures = materialize(_signatures(docs), "minhash_signatures")
     texts = materialize(
         signatures.groupBy("set_a", "set_b").agg(
             F.min("id").alias("id"),
             F.count(F.lit(1)).alias("n_copies"),
             F.max("n_words").alias("n_words"),
-            F.first("prefixes").alias("prefixes"),
+            F.first("labels").alias("labels"),
         ),
         "different_texts",
     )
-    prefixes = texts.select("id", F.explode("prefixes").alias("prefix"))
-    first = prefixes.groupBy("prefix").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
-    ties = prefixes.join(first.where("n > 1"), "prefix").select(F.col("id").alias("a"), "b")
-    groups = connected_components(ties)
+    groups = candidate_groups(texts, similarity)
     verified = materialize(_verified(docs, texts, groups, similarity), "near_duplicate_links")
     classes = connected_components(verified.select(F.col("id").alias("a"), F.col("tied_to").alias("b")))
     links = verified.groupBy("id").agg(F.sum("links").alias("n_links"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -61,6 +62,49 @@ def test_blocks_of_a_large_group_find_the_same_links(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 11)}
 
 
+def _linked_pairs(texts):
+    """Brute force: ids of text pairs whose shingle sets have a similarity of at least 0.8."""
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if len(one & sets[j]) >= 0.8 * len(one | sets[j]):
+                yield j, i
+
+
+def test_links_equal_all_pairs(spark):
+    r, texts = random.Random(3), []
+    for group in range(30):
+        base = prose(500 + group, 150).split()
+        for _ in range(r.randint(1, 8)):
+            words = base.copy()
+            for place in r.sample(range(150), r.randint(0, 5)):
+                words[place] = f"x{r.random()}"
+            texts.append(" ".join(words))
+    texts = list(dict.fromkeys(texts))
+    links, same = [0] * len(texts), list(range(len(texts)))
+    for i, j in _linked_pairs(texts):
+        links[i] += 1
+        links[j] += 1
+        one, other = sorted((same[i], same[j]))
+        same = [one if x == other else x for x in same]
+    assert max(links) > 3 and len(set(same)) > 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: (same[i], links[i]) for i in range(len(texts))}
+
+
+def test_weak_likeness_does_not_chain_texts(spark):
+    # Each text shares half of its words with the next one, so none of them are near duplicates.
+    words = prose(9, 60 * 61).split()
+    texts = [" ".join(words[60 * i : 60 * i + 120]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    signatures = near_duplicates._signatures(docs)
+    assert near_duplicates.candidate_groups(signatures).count() == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 30)] + [(50, i) for i in range(51, 60)]
     got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
