@@ -5,8 +5,10 @@ hashes of a byte each, most significant first, so that texts with a common prefi
 the sorted trie. The search starts at whole labels and shortens the prefix level by level, until two
 texts at exactly the wanted similarity meet in some trie with probability ``RECALL``. At every
 length, only prefixes whose texts are not yet tied together are looked at. There, full signatures
-(the labels of all tries) are compared, and texts that seem similar are tied. Weak likeness therefore
-never chains texts into one group, however large the corpus.
+(the labels of all tries) are compared, and texts that seem similar are tied. Under longer prefixes,
+texts are compared with the first one only, which ties large groups in linear work. Under the shortest,
+all texts outside the largest tied group are compared with all others. Weak likeness therefore never
+chains texts into one group, however large the corpus.
 
 Inside the tied groups every pair is verified on its exact shingle sets. Large prefixes and groups are
 cut into blocks, and each pair of blocks is a piece of bounded size that returns a row per text,
@@ -139,8 +141,8 @@ def _sharing(texts: DataFrame, length: int) -> DataFrame:
 def ties_in_bundle(bundle: pd.DataFrame, least: float) -> pd.DataFrame:
     """Tie texts of equal ``piece`` whose signatures agree in at least the share ``least``.
 
-    ``bundle`` has ``piece, part, id, labels``. Texts of one piece are compared across its parts 0 and 1, or
-    all with each other in part 2. Returns ``a, b``: a text and the one that stands for its ties.
+    ``bundle`` has ``piece, part, id, labels``; the texts of a piece are compared across its two parts.
+    Returns ``a, b``: a text and the one that stands for its ties.
     """
     bundle = bundle.sort_values("piece", kind="stable")
     piece, part, ids = (bundle[name].to_numpy() for name in ("piece", "part", "id"))
@@ -152,7 +154,7 @@ def ties_in_bundle(bundle: pd.DataFrame, least: float) -> pd.DataFrame:
         rows = rows[rows + distance < ends[rows]]
         if not len(rows):
             break
-        meant = rows[(part[rows] == 2) | (part[rows] != part[rows + distance])]
+        meant = rows[part[rows] != part[rows + distance]]
         for start in range(0, len(meant), _PAIRS):
             some = meant[start : start + _PAIRS]
             alike = some[(codes[some] == codes[some + distance]).mean(1) >= least]
@@ -171,42 +173,62 @@ def ties_in_bundle(bundle: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]})
 
 
-def _ties(texts: DataFrame, length: int, similarity: float) -> DataFrame:
+def _ties(texts: DataFrame, length: int, similarity: float, thorough: bool) -> DataFrame:
     """``a, b``: ties between similar texts under common prefixes of ``length``.
 
     ``texts`` has ``id, labels, component``. Prefixes whose texts are all in one component are left
-    out, and of prefixes with the same texts in several tries, one is looked at.
+    out, and of prefixes with the same texts in several tries, one is looked at. Its texts are compared
+    with those that ask: if ``thorough``, all outside its largest component, otherwise its first text.
     """
     prefixes = _prefixes(texts, length, "id", "component")
     groups = (
-        prefixes.groupBy("tree", "prefix")
+        prefixes.groupBy("tree", "prefix", "component")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
+            F.min("id").alias("first"),
             F.bit_xor(F.xxhash64("id")).alias("members"),
         )
-        .where("least < most")
-        .groupBy("n", "least", "most", "members")
-        .agg(F.min(F.struct("tree", "prefix")).alias("first"))
-        .select("first.*", "n", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+        .groupBy("tree", "prefix")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("n").alias("largest"),
+            F.max_by("component", "n").alias("main"),
+            F.min("first").alias("first"),
+            F.bit_xor("members").alias("members"),
+        )
+        .where("largest < n")
+        .groupBy("n", "first", "members")
+        .agg(F.min(F.struct("tree", "prefix", "main", "largest")).alias("group"))
+        .withColumn("asking", F.col("n") - F.col("group.largest") if thorough else F.lit(1))
+        .select(
+            "group.tree",
+            "group.prefix",
+            "group.main",
+            "first",
+            F.ceil(F.col("asking") / BLOCK_TEXTS).alias("blocks"),
+            F.ceil(F.col("n") / BLOCK_TEXTS).alias("chunks"),
+            (F.col("asking") * F.col("chunks") + F.col("n") * F.col("blocks")).alias("rows"),
+        )
     )
     groups = materialize(groups, "open_prefixes")
-    bundles = (groups.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // BUNDLE_TEXTS + 1
-    own, other = F.col("own"), F.col("other")
-    low, high = F.least(own, other), F.greatest(own, other)
+    bundles = (groups.agg(F.sum("rows")).first()[0] or 0) // BUNDLE_TEXTS + 1
+
+    def parts(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
+
+    def place(block: Column, chunk: Column, part: int) -> Column:
+        return F.struct(block.alias("block"), chunk.alias("chunk"), F.lit(part).alias("part"))
+
+    asks = F.col("component") != F.col("main") if thorough else F.col("id") == F.col("first")
+    block, chunk = (F.pmod(F.xxhash64("id"), count) for count in ("blocks", "chunks"))
+    asking = F.when(asks, F.transform(parts("chunks"), lambda c: place(block, c, 0)))
+    answering = F.transform(parts("blocks"), lambda b: place(b, chunk, 1))
     pieces = (
         prefixes.join(
-            broadcast_if_small(groups.select("tree", "prefix", "blocks"), BROADCAST_ROWS),
-            ["tree", "prefix"],
-        )
-        .select("id", "tree", "prefix", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("own"))
-        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
-        .select(
-            "id",
-            F.xxhash64("tree", "prefix", low, high).alias("piece"),
-            F.when(own == other, 2).when(own > other, 1).otherwise(0).alias("part"),
+            broadcast_if_small(groups.drop("rows"), BROADCAST_ROWS), ["tree", "prefix"]
         )
+        .select("id", "tree", "prefix", F.inline(F.concat(answering, F.coalesce(asking, F.array()))))
+        .select("id", F.xxhash64("tree", "prefix", "block", "chunk").alias("piece"), "part")
         .join(texts.select("id", "labels"), "id")
     )
     room = DEVIATIONS * (similarity * (1 - similarity) / (TREES * LEVELS)) ** 0.5
@@ -228,7 +250,7 @@ def candidate_groups(texts: DataFrame, similarity: float = SIMILARITY) -> DataFr
         placed = sharing.join(groups, "id", "left").select(
             "id", "labels", F.coalesce("component", "id").alias("component")
         )
-        ties = materialize(_ties(placed, length, similarity), "similar_signatures")
+        ties = materialize(_ties(placed, length, similarity, length == shortest), "similar_signatures")
         if not ties.isEmpty():
             known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
             groups = connected_components(ties.unionByName(known))
