@@ -1,15 +1,14 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-The network reads a word's UTF-8 bytes in both directions and labels every position with a
-probability per language. A text's probabilities are the average over all positions of all its
-words. The network starts afresh at each word, so a word's labels never depend on its place, and a
-worker computes them once per distinct word. It is trained in numpy by backpropagation through
-time.
-
-Words are lower-cased runs of letters; ones of over ``WORD_BYTES`` bytes are read in pieces.
-Training takes at most ``LEARN_ROWS`` rows per language, picked by a hash of their id, with texts of
-at most ``LEARN_BYTES`` bytes. Null texts and texts without letters are ``und`` with score 0, as is
-everything if there is no labelled row.
+The network reads a text's UTF-8 bytes in both directions and labels every position with a
+probability per language, with the words on both sides as context. A text's probabilities are the
+average over the positions of all its letters. The network is trained in numpy by backpropagation
+through time. Its gates use the soft sign ``x / (1 + |x|)``, which costs a fraction of ``tanh``.
+
+Texts are lower-cased and read whole, in overlapping windows: of two windows that share bytes, each
+labels those that it has more context for. Training takes at most ``LEARN_ROWS`` rows per language,
+picked by a hash of their id, with texts of at most ``LEARN_BYTES`` bytes. Null texts and texts
+without letters are ``und`` with score 0, as is everything if there is no labelled row.
 """
 
 from __future__ import annotations
@@ -27,38 +26,56 @@ from scriptscope.llm.corpus import documents, fold
 UNKNOWN = "und"
 LEARN_ROWS = 150
 LEARN_BYTES = 50_000
-WORD_BYTES = 48
-HIDDEN = 16
-STEPS = 900
-BATCH = 256
-RATE = 0.01
+# Bytes read at once, and how many at each inner end are context only.
+WINDOW = 256
+MARGIN = 16
+# Bytes of a training example, which is read in one go.
+LEARN_WINDOW = 32
+HIDDEN = 8
+STEPS = 600
+BATCH = 192
+RATE = 0.02
+STEEPEST = 0.5
 SEED = 5
-# Distinct words whose labels a worker remembers; beyond, it forgets them and starts again.
-REMEMBERED = 500_000
-_WORDS = re.compile(r"[^\W\d_]+")
+# Fills windows up; no UTF-8 text has this byte. The network starts afresh after it.
+FILLER = 255
+# Most windows labelled together.
+BLOCK = 1500
+_LETTER = re.compile(r"[^\W\d_]")
+# Bytes of letters; all parts of characters beyond ASCII count.
+_LETTER_BYTES = np.array([b != FILLER and (b >= 128 or chr(b).isalpha()) for b in range(256)])
 
 Params = dict[str, np.ndarray]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _soft_sign(x: np.ndarray) -> np.ndarray:
+    return x / (1 + np.abs(x))
+
+
+def _gate(x: np.ndarray) -> np.ndarray:
+    return 0.5 * _soft_sign(x) + 0.5
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 - np.abs(2 * gate - 1)) ** 2
 
 
 def _read(codes: np.ndarray, params: Params, side: str, trace: list | None = None) -> np.ndarray:
-    """States of one direction for words of equal length: (position, word, hidden)."""
+    """States of one direction for windows of equal length: (position, window, hidden)."""
     into, again = params[f"in_{side}"], params[f"again_{side}"]
-    size = again.shape[0]
-    state = np.zeros((len(codes), size), np.float32)
-    states = np.empty((codes.shape[1], len(codes), size), np.float32)
-    order = range(codes.shape[1]) if side == "forward" else range(codes.shape[1] - 1, -1, -1)
+    columns = np.ascontiguousarray(codes.T)
+    state = np.zeros((len(codes), again.shape[2]), into.dtype)
+    states = np.empty((*columns.shape, again.shape[2]), into.dtype)
+    order = range(len(columns)) if side == "forward" else range(len(columns) - 1, -1, -1)
     for t in order:
-        seen, kept = into[codes[:, t]], state @ again
-        gates = _sigmoid(seen[:, : 2 * size] + kept[:, : 2 * size])
-        update, reset = gates[:, :size], gates[:, size:]
-        fresh = np.tanh(seen[:, 2 * size :] + reset * kept[:, 2 * size :])
+        seen = [table.take(columns[t], axis=0) for table in into]
+        update, reset = _gate(seen[0] + state @ again[0]), _gate(seen[1] + state @ again[1])
+        kept = state @ again[2]
+        fresh = _soft_sign(seen[2] + reset * kept)
         if trace is not None:
-            trace.append((t, state, update, reset, fresh, kept[:, 2 * size :]))
+            trace.append((t, state, update, reset, fresh, kept))
         state = fresh + update * (state - fresh)
+        state[columns[t] == FILLER] = 0
         states[t] = state
     return states
 
@@ -68,26 +85,36 @@ def _unread(
 ) -> None:
     """Backpropagate ``slopes`` (as the states of ``_read``) through time into ``out``."""
     again = params[f"again_{side}"]
-    into_slope, again_slope = np.zeros_like(params[f"in_{side}"]), np.zeros_like(again)
-    carried = np.zeros_like(slopes[0])
+    out[f"again_{side}"] = again_slope = np.zeros_like(again)
+    seen, carried = [], np.zeros_like(slopes[0])
     for t, state, update, reset, fresh, kept in reversed(trace):
         carried = carried + slopes[t]
-        d_update = carried * (state - fresh) * update * (1 - update)
-        d_fresh = carried * (1 - update) * (1 - fresh**2)
-        d_reset = d_fresh * kept * reset * (1 - reset)
-        np.add.at(into_slope, codes[:, t], np.hstack([d_update, d_reset, d_fresh]))
-        d_kept = np.hstack([d_update, d_reset, d_fresh * reset])
-        again_slope += state.T @ d_kept
-        carried = carried * update + d_kept @ again.T
-    out[f"in_{side}"], out[f"again_{side}"] = into_slope, again_slope
+        carried[codes[:, t] == FILLER] = 0
+        d_update = carried * (state - fresh) * _gate_slope(update)
+        d_fresh = carried * (1 - update) * (1 - np.abs(fresh)) ** 2
+        d_reset = d_fresh * kept * _gate_slope(reset)
+        seen.append(np.hstack([d_update, d_reset, d_fresh]))
+        carried = carried * update
+        for gate, d_kept in enumerate((d_update, d_reset, d_fresh * reset)):
+            again_slope[gate] += state.T @ d_kept
+            carried += d_kept @ again[gate].T
+    read = np.concatenate([codes[:, t] for t, *_ in reversed(trace)])
+    order = read.argsort(kind="stable")
+    values, starts = np.unique(read[order], return_index=True)
+    sums = np.add.reduceat(np.concatenate(seen)[order], starts)
+    out[f"in_{side}"] = into_slope = np.zeros_like(params[f"in_{side}"])
+    into_slope[:, values] = np.stack(np.split(sums, 3, axis=1))
 
 
 def label_positions(codes: np.ndarray, params: Params) -> np.ndarray:
-    """Language probabilities for every byte of equally long words: (position, word, language)."""
-    both = np.concatenate([_read(codes, params, s) for s in ("forward", "backward")], 2)
-    logits = both @ params["out"] + params["bias"]
-    chance = np.exp(logits - logits.max(2, keepdims=True))
-    return chance / chance.sum(2, keepdims=True)
+    """Language probabilities for every byte of equally long windows: (position, window, language)."""
+    forward, backward = np.split(params["out"], 2)
+    logits = _read(codes, params, "forward") @ forward
+    logits += _read(codes, params, "backward") @ backward
+    # Languages first, so that sums over them run along whole rows.
+    logits = np.ascontiguousarray(np.moveaxis(logits + params["bias"], 2, 0))
+    chance = np.exp(logits - logits.max(0))
+    return np.moveaxis(chance / chance.sum(0), 0, 2)
 
 
 def slopes_of(codes: np.ndarray, languages: np.ndarray, params: Params) -> Params:
@@ -98,6 +125,7 @@ def slopes_of(codes: np.ndarray, languages: np.ndarray, params: Params) -> Param
     error = np.exp(logits - logits.max(2, keepdims=True))
     error /= error.sum(2, keepdims=True)
     error[:, np.arange(len(codes)), languages] -= 1
+    error[codes.T == FILLER] = 0
     error /= codes.size
     out = {"out": np.einsum("tnh,tnk->hk", both, error), "bias": error.sum((0, 1))}
     back = error @ params["out"].T
@@ -111,101 +139,80 @@ def new_params(languages: int, hidden: int = HIDDEN) -> Params:
     random = np.random.default_rng(SEED)
     params = {"out": random.normal(0, 0.1, (2 * hidden, languages)), "bias": np.zeros(languages)}
     for side in ("forward", "backward"):
-        params[f"in_{side}"] = random.normal(0, 0.3, (256, 3 * hidden))
-        params[f"again_{side}"] = random.normal(0, hidden**-0.5, (hidden, 3 * hidden))
+        params[f"in_{side}"] = random.normal(0, 0.3, (3, 256, hidden))
+        params[f"again_{side}"] = random.normal(0, hidden**-0.5, (3, hidden, hidden))
     return {name: value.astype(np.float32) for name, value in params.items()}
 
 
-def _pieces(word: str) -> list[bytes]:
-    raw = word.encode("utf-8", "replace")
-    return [raw[i : i + WORD_BYTES] for i in range(0, len(raw), WORD_BYTES)]
+def cut_windows(data: bytes, size: int, margin: int) -> np.ndarray:
+    """``data`` as rows of ``size`` bytes; neighbours share twice ``margin``, ``FILLER`` fills the last."""
+    step = size - 2 * margin
+    count = max(1, -(-(len(data) - 2 * margin) // step))
+    padded = np.frombuffer(data.ljust((count - 1) * step + size, bytes([FILLER])), np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(padded, size)[::step]
 
 
-def _codes(pieces: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
+def _bytes(text: str) -> bytes:
+    return text.lower().encode("utf-8", "replace")
 
 
 class LanguageModel:
-    """The trained network with its memory of distinct words."""
+    """The trained network and the languages it tells apart."""
 
     def __init__(self, languages: list[str], params: Params):
         self.languages = languages
         self.params = params
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        # Per word: the sum of its positions' probabilities and, last, their number.
-        self.sums = np.zeros((0, len(self.languages) + 1), np.float32)
-
-    def __getstate__(self) -> dict:
-        return {"languages": self.languages, "params": self.params}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(**state)
-
-    def _learn(self, words: list[str]) -> None:
-        sums = np.zeros((len(words), self.sums.shape[1]), np.float32)
-        by_length: dict[int, list[tuple[int, bytes]]] = {}
-        for i, word in enumerate(words):
-            if word.isascii() or any(map(str.isalpha, word)):
-                for piece in _pieces(word):
-                    by_length.setdefault(len(piece), []).append((i, piece))
-        for length, found in by_length.items():
-            for start in range(0, len(found), 4096):
-                rows, pieces = zip(*found[start : start + 4096], strict=True)
-                chance = label_positions(_codes(list(pieces)), self.params).sum(0)
-                np.add.at(sums, np.array(rows), np.pad(chance, ((0, 0), (0, 1)), constant_values=length))
-        self.place.update(zip(words, range(len(self.sums), len(self.sums) + len(words)), strict=True))
-        self.sums = np.concatenate([self.sums, sums])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The most probable language and its probability for every text."""
-        split = [_WORDS.findall(text.lower()) if text else [] for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.place)
-        if new and self.languages:
-            if len(self.place) + len(new) > REMEMBERED:
-                self._forget()
-                new = words
-            self._learn(sorted(new))
-        out = []
-        for own in split:
-            total = np.zeros(1)
-            if own and self.languages:
-                total = self.sums[list(map(self.place.__getitem__, own))].sum(0, dtype=np.float64)
-            if total[-1] == 0:
-                out.append((UNKNOWN, 0.0))
-                continue
-            best = int(total[:-1].argmax())
-            out.append((self.languages[best], min(1.0, float(total[best] / total[-1]))))
+        known = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+        if not known or not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
+        cut = [cut_windows(_bytes(texts[i]), WINDOW, MARGIN) for i in known]
+        owner = np.repeat(known, [len(own) for own in cut])
+        windows = np.concatenate(cut)
+        follows = np.diff(owner, prepend=-1) == 0
+        followed = np.append(follows[1:], False)
+        sums, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for rows in np.array_split(np.arange(len(windows)), -(-len(windows) // BLOCK)):
+            counted = _LETTER_BYTES[windows[rows]]
+            counted[follows[rows], :MARGIN] = False
+            counted[followed[rows], WINDOW - MARGIN :] = False
+            chance = label_positions(windows[rows], self.params)
+            np.add.at(sums, owner[rows], np.einsum("tnk,nt->nk", chance, counted.astype(chance.dtype)))
+            np.add.at(letters, owner[rows], counted.sum(1))
+        out = [(UNKNOWN, 0.0)] * len(texts)
+        for i in known:
+            best = int(sums[i].argmax())
+            # Further digits depend on which texts were labelled together.
+            score = round(float(sums[i, best] / letters[i]), 5)
+            out[i] = (self.languages[best], min(1.0, score))
         return out
 
 
 def train(texts: list[str], labels: list[str], steps: int = STEPS) -> LanguageModel:
-    """Fit the network on the words of labelled texts, drawing all languages equally often."""
-    languages = sorted(set(labels))
-    params = new_params(len(languages))
-    groups: dict[int, list[list[bytes]]] = {}
+    """Fit the network on windows of labelled texts, drawing all languages equally often."""
+    cut: dict[str, list[np.ndarray]] = {}
     for text, label in zip(texts, labels, strict=True):
-        for word in _WORDS.findall(text.lower()):
-            for piece in _pieces(word):
-                own = groups.setdefault(len(piece), [[] for _ in languages])
-                own[languages.index(label)].append(piece)
-    if not groups:
+        if _LETTER.search(text):
+            cut.setdefault(label, []).append(cut_windows(_bytes(text), LEARN_WINDOW, LEARN_WINDOW // 4))
+    languages = sorted(cut)
+    params = new_params(len(languages))
+    if not languages:
         return LanguageModel([], params)
+    windows = [np.concatenate(cut[language]) for language in languages]
     random = np.random.default_rng(SEED)
-    lengths = sorted(groups)
-    weight = np.array([sum(map(len, groups[n])) for n in lengths], float)
     first = {name: np.zeros_like(value) for name, value in params.items()}
     second = {name: np.zeros_like(value) for name, value in params.items()}
     for step in range(1, steps + 1):
-        own = groups[lengths[random.choice(len(lengths), p=weight / weight.sum())]]
-        there = [k for k, found in enumerate(own) if found]
-        picked = random.choice(there, BATCH)
-        codes = _codes([own[k][random.integers(len(own[k]))] for k in picked])
+        picked = random.integers(len(languages), size=BATCH)
+        codes = np.stack([windows[k][random.integers(len(windows[k]))] for k in picked])
         rate = RATE * min(1.0, 2 * (1 - step / (steps + 1)))
-        for name, slope in slopes_of(codes, picked, params).items():
+        slopes = slopes_of(codes, picked, params)
+        # Slopes through many positions can explode; steep ones are scaled to STEEPEST in all.
+        steep = max(1.0, float(np.sqrt(sum((s**2).sum() for s in slopes.values()))) / STEEPEST)
+        for name, slope in slopes.items():
+            slope = slope / steep
             first[name] += 0.1 * (slope - first[name])
             second[name] += 0.01 * (slope**2 - second[name])
             move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
@@ -243,8 +250,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for start in range(0, len(batch), 100):
-                found += shared.value.predict(batch["text"].iloc[start : start + 100].tolist())
+            for start in range(0, len(batch), 200):
+                found += shared.value.predict(batch["text"].iloc[start : start + 200].tolist())
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"].astype("Int64").to_numpy(),

@@ -110,11 +110,12 @@ def test_toxicity_catches_unseen_spellings_in_long_texts(odd_docs, no_docs):
 
 def test_language_network_learns_and_its_slopes_are_right(odd_docs, no_docs):
     params = {k: v.astype(float) for k, v in language.new_params(2, 3).items()}
-    codes = np.frombuffer(b"abcabdacd", np.uint8).reshape(3, 3)
+    codes = np.frombuffer(b"abcabdac\xff", np.uint8).reshape(3, 3)
+    read = codes.T != language.FILLER
     chosen = np.array([0, 1, 1])
 
     def loss():
-        return -np.log(language.label_positions(codes, params)[:, range(3), chosen]).mean()
+        return -np.log(language.label_positions(codes, params)[:, range(3), chosen])[read].sum() / 9
 
     for name, slope in language.slopes_of(codes, chosen, params).items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
@@ -131,3 +132,30 @@ def test_language_network_learns_and_its_slopes_are_right(odd_docs, no_docs):
     ]
     assert language.identify_languages(odd_docs, model).where("lang_pred = 'und'").count() == 4
     assert language.identify_languages(no_docs, model).count() == 0
+
+
+def test_language_labels_see_the_words_around_them_and_cover_long_texts():
+    params = language.new_params(2)
+    alone, within = (
+        language.label_positions(np.frombuffer(raw, np.uint8)[None], params)[:, 0]
+        for raw in (b"    word    ", b"one word two")
+    )
+    assert np.abs(alone[4:8] - within[4:8]).max() > 1e-4
+    # The languages are made up for this test: one is written with a to m, the other with n to z.
+    texts = [prose(i, 60).translate({c: c - 13 for c in range(ord("n"), ord("z") + 1)}) for i in range(8)]
+    other = [t.translate({c: c + 13 for c in range(ord("a"), ord("m") + 1)}) for t in texts]
+    model = language.train(texts + other, ["first"] * 8 + ["second"] * 8, 80)
+    for few, many in ((0, 3), (3, 0), (1, 8)):
+        text = " ".join(texts[:few] + other[:many])
+        best, score = model.predict([None, text, "1" * 1000])[1]
+        share = sum(map(str.isalpha, " ".join(texts[:few]))) / sum(map(str.isalpha, text))
+        assert best == ("first" if few > many else "second")
+        assert abs(score - max(share, 1 - share)) < 0.05
+
+
+def test_language_windows_label_every_byte_once():
+    for size in (0, 1, 31, 32, 33, 56, 57, 500):
+        data = bytes(i % 251 for i in range(size))
+        cut = language.cut_windows(data, 32, 4)
+        inner = [row[4 if i else 0 : 28 if i < len(cut) - 1 else 32] for i, row in enumerate(cut)]
+        assert np.concatenate(inner).tobytes().rstrip(b"\xff") == data
