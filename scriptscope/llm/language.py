@@ -152,6 +152,11 @@ def cut_windows(data: bytes, size: int, margin: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, size)[::step]
 
 
+def _has_letters(text: str) -> bool:
+    # The pattern also finds numerals such as a raised two.
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def _bytes(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace")
 
@@ -165,7 +170,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The most probable language and its probability for every text."""
-        known = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if text and _has_letters(text)]
         if not known or not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
         cut = [cut_windows(_bytes(texts[i]), WINDOW, MARGIN) for i in known]
@@ -194,7 +199,7 @@ def train(texts: list[str], labels: list[str], steps: int = STEPS) -> LanguageMo
     """Fit the network on windows of labelled texts, drawing all languages equally often."""
     cut: dict[str, list[np.ndarray]] = {}
     for text, label in zip(texts, labels, strict=True):
-        if _LETTER.search(text):
+        if _has_letters(text):
             cut.setdefault(label, []).append(cut_windows(_bytes(text), LEARN_WINDOW, LEARN_WINDOW // 4))
     languages = sorted(cut)
     params = new_params(len(languages))
