@@ -48,9 +48,15 @@ def row_key() -> list[Column]:
 KEY = ["key_id", "key_text"]
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, max_rows: int, *lists: str) -> DataFrame:
     """Mark a stored table for broadcasting if it has at most ``max_rows`` rows.
 
-    Beyond that, Spark joins it by shuffling both sides; the result is the same.
+    Eight elements of the array columns ``lists`` weigh as much as a row, so long arrays cannot make
+    a table of few rows large. Beyond the limit, Spark joins it by shuffling both sides; the result
+    is the same.
     """
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    weight = F.lit(8)
+    for name in lists:
+        weight += F.greatest(F.size(name), F.lit(0))
+    total = stored.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(stored) if total <= 8 * max_rows else stored

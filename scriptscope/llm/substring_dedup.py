@@ -40,7 +40,7 @@ PIECE = 1 << 20
 # Suffixes a task sorts into one run, and about how many one merging task gets.
 RUN_SUFFIXES = 100_000
 MERGE_SUFFIXES = 40_000
-# Rows of positions or spans that are broadcast; beyond, texts are shuffled to them.
+# Rows of positions or spans that are broadcast, their arrays weighed in; beyond, texts are shuffled to them.
 BROADCAST_ROWS = 500_000
 # Groups up to this size are compared pair by pair, larger ones by hashes.
 SMALL_GROUP = 256
@@ -286,7 +286,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         heads = chosen.select(F.explode("heads").alias("head"))
         splitters = sorted(set(heads.agg(F.percentile_approx("head", shares)).first()[0] or []))
     with_anchors = once.join(
-        broadcast_if_small(chosen.select(*TEXT, "anchors"), BROADCAST_ROWS), TEXT
+        broadcast_if_small(chosen.select(*TEXT, "anchors"), BROADCAST_ROWS, "anchors"), TEXT
     ).select(*TEXT, "text", "anchors")
     spans = (
         _runs(with_anchors, splitters)
@@ -313,7 +313,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes, n_removed, n_spans`` and the ``kept`` bytes."""
     spans = materialize(repeated_spans(docs), "repeated_spans")
     joined = docs.select("doc_id", text_or_empty().alias("text"), *_text_key()).join(
-        broadcast_if_small(spans, BROADCAST_ROWS), TEXT, "left"
+        broadcast_if_small(spans, BROADCAST_ROWS, "starts", "ends"), TEXT, "left"
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 
 from scriptscope.llm import line_dedup, near_duplicates, substring_dedup
+from scriptscope.llm.corpus import broadcast_if_small
 from scriptscope.llm.components import connected_components
 from scriptscope.llm.suffix_merge import common_prefix, front_code, front_decode, merge_runs
 from tests.llm.conftest import prose
@@ -183,3 +184,15 @@ def test_empty_tables(no_docs):
     assert line_dedup.drop_shared_lines(no_docs).count() == 0
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
     assert substring_dedup.remove_repeated(no_docs).count() == 0
+
+
+def test_long_arrays_count_against_the_broadcast_limit(spark):
+    rows = [(1, list(range(100))), (2, None), (3, [])]
+    stored = spark.createDataFrame(rows, "id int, places array<int>")
+
+    def is_broadcast(*args):
+        plan = broadcast_if_small(stored, *args)._jdf.queryExecution().logical().toString()
+        return "broadcast" in plan.lower()
+
+    assert is_broadcast(3) and not is_broadcast(2)
+    assert is_broadcast(16, "places") and not is_broadcast(15, "places")
