@@ -128,3 +128,14 @@ def test_metadata_line_counts_from_first_pieces(spark, odd_dir):
     derived = ops.metadata_of_counts(ops.episode_speaker_counts(tables.credits(*writers.EPISODE_COLUMNS[2:])))
     direct = ops.episode_metadata(tables.lines)
     assert_same_rows(rows_of_spark(derived), rows_of_spark(direct.select(*derived.columns)), "metadata")
+
+
+def test_word_counts_of_one_text(spark):
+    from pyspark.sql import functions as F
+
+    from scriptscope.functions.tokens import word_counts
+
+    texts = ["b A b, don’t a B", "x", " ...", "", None]  # made up
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: r.words and [tuple(w) for w in r.words] for r in rows.select("i", word_counts(F.col("text")).alias("words")).collect()}
+    assert got == {0: [("a", 2), ("b", 3), ("don’t", 1)], 1: [("x", 1)], 2: [], 3: [], 4: None}
