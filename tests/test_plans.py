@@ -72,7 +72,7 @@ def test_only_a_scorer_of_the_callers_own_runs_in_arrow_batches(spark, small_dir
     assert "MapInPandas" not in plans[1] and "Python" not in plans[1]
 
 
-@pytest.mark.parametrize("job", [words.tokenize_words, words.drop_filler], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [words.tokenize_words, words.drop_filler, words.drop_stop_words], ids=lambda j: j.__name__)
 def test_splitting_texts_keeps_no_table_of_words(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     listed = [line for line in plan.splitlines() if "Aggregate" in line and "piece" in line]
