@@ -7,6 +7,7 @@ import re
 import pytest
 
 from scriptscope.plans import presence, sentiment, speakers, transcript, words, writers
+from scriptscope.plans.inputs import Tables
 
 JOBS = [
     speakers.clean_speakers,
@@ -77,3 +78,21 @@ def test_splitting_texts_keeps_no_table_of_words(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     listed = [line for line in plan.splitlines() if "Aggregate" in line and "piece" in line]
     assert not listed
+
+
+def test_words_are_counted_by_episode_in_all_partitions(spark, small_dir):
+    tokens = words._countable(Tables(spark, small_dir, words.TEXT_COLUMNS))
+    assert tokens.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [words.likely_writers],
+    ids=lambda j: j.__name__,
+)
+def test_word_counting_jobs_spread_their_credits(spark, small_dir, job, monkeypatch):
+    spread = []
+    deal = words.words.spread_credits
+    monkeypatch.setattr(words.words, "spread_credits", lambda credits: spread.append(1) or deal(credits))
+    job(spark, small_dir)
+    assert spread
