@@ -87,7 +87,8 @@ def test_words_are_counted_by_episode_in_all_partitions(spark, small_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [words.likely_writers, words.words_with_writers, words.writer_distinctive_words, words.writer_word_counts],
+    [words.words_with_writers, words.writer_word_counts, words.writer_distinctive_words,
+     words.writer_distinctive_words_no_names, words.likely_writers],
     ids=lambda j: j.__name__,
 )
 def test_word_counting_jobs_spread_their_credits(spark, small_dir, job, monkeypatch):
