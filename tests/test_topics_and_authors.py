@@ -53,3 +53,20 @@ def test_every_writers_topic_shares_sum_to_one(spark, request, which):
     for r in rows:
         totals[r.writer] += r.share
     assert len(rows) == 8 * len(totals) > 8 and all(abs(t - 1) < 1e-6 for t in totals.values())
+
+
+def test_learning_topics_reads_the_episodes_once(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import functions as F
+
+    from scriptscope.operators.topics import learn_topics
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf(VectorUDT())
+    def vector(i):
+        read.add(1)
+        return Vectors.sparse(4, [i % 4], [2.0])
+
+    learn_topics(spark.range(20).select(vector("id").alias("features")), topics=2, iterations=5)
+    assert read.value == 20
