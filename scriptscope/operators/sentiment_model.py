@@ -19,11 +19,19 @@ LEARN_ROWS = 200_000
 BUCKETS = 1 << 14
 
 
-def _with_features(lines: DataFrame) -> DataFrame:
+def with_features(lines: DataFrame) -> DataFrame:
+    """Add what the classifier reads of ``text``: ``_features``, and ``_worded``, whether it has a word.
+
+    Lines that have them already stay as they are, so lines that are learned from several times can
+    be stored with them and their texts split into words once.
+    """
+    if "_features" in lines.columns:
+        return lines
     words = F.coalesce(word_tokens(F.col("text")), F.array().cast("array<string>"))
-    return HashingTF(numFeatures=BUCKETS, inputCol="_words", outputCol="_features").transform(
+    hashed = HashingTF(numFeatures=BUCKETS, inputCol="_words", outputCol="_features").transform(
         lines.withColumn("_words", words)
     )
+    return hashed.withColumn("_worded", F.size("_words") > 0).drop("_words")
 
 
 def labelled_lines(lines: DataFrame, scores: DataFrame) -> DataFrame:
@@ -49,13 +57,13 @@ def train_classifier(
 def fit_classifier(labelled: DataFrame) -> LogisticRegressionModel | None:
     """Fit label probabilities to the words of all ``labelled`` lines; None if there are none."""
     place = F.array_position(F.array(*map(F.lit, LABELS)), F.col("sentiment")) - 1
-    labelled = labelled.select("text", place.cast("double").alias("_label"))
+    labelled = with_features(labelled).select("_features", place.cast("double").alias("_label"))
     if labelled.isEmpty():
         return None
     learner = LogisticRegression(
         featuresCol="_features", labelCol="_label", family="multinomial", maxIter=30, regParam=0.001
     )
-    return learner.fit(_with_features(labelled))
+    return learner.fit(labelled)
 
 
 def classify_lines(lines: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -68,8 +76,8 @@ def classify_lines(lines: DataFrame, model: LogisticRegressionModel | None) -> D
         empty = [F.lit(None).cast("double").alias(name) for name in SCORE_NAMES]
         missing = F.lit("no labelled line to learn from").alias("error")
         return lines.select("id", F.lit(None).cast("string").alias("sentiment"), *empty, missing)
-    scored = model.setProbabilityCol("_probability").transform(_with_features(lines))
-    worded = F.size("_words") > 0
+    scored = model.setProbabilityCol("_probability").transform(with_features(lines))
+    worded = F.col("_worded")
     chances = scored.withColumn("_chances", vector_to_array("_probability"))
     best = F.get(F.array(*map(F.lit, LABELS)), F.col("prediction").cast("int"))
     return chances.select(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.functions.tokens import word_tokens
 from scriptscope.operators import conversations, sentiment, writers
 from scriptscope.operators import mood as moods
 from scriptscope.operators.audits import score_coverage
@@ -20,6 +19,7 @@ from scriptscope.operators.sentiment_model import (
     labelled_lines,
     predict_held_out,
     train_classifier,
+    with_features,
 )
 from scriptscope.plans.inputs import EPISODE_COLUMNS, Tables
 from scriptscope.sources.scores import (
@@ -107,7 +107,8 @@ def train_sentiment_classifier(
     comes from classifiers that never saw the lines they are judged on.
     """
     tables = Tables(spark, folder, ("text",))
-    labelled = labelled_lines(tables.lines, tables.scores()).where(F.size(word_tokens(F.col("text"))) > 0)
+    # Three classifiers learn from these lines, each in many passes.
+    labelled = with_features(labelled_lines(tables.lines, tables.scores())).where("_worded").drop("text")
     labelled = materialize(labelled, "labelled_lines")
     if model := fit_classifier(labelled):
         model.save(target or f"{new_folder(spark, 'sentiment_classifier')}/model")

@@ -121,3 +121,13 @@ def test_frequent_pairs_keep_scores_and_order(spark):
 def test_odd_histogram_widths_are_refused(spark, small_dir):
     with pytest.raises(ValueError, match="even"):
         presence.absence_histogram(spark, small_dir, width=5)
+
+
+def test_classifiers_learn_from_stored_features(spark):
+    from scriptscope.operators.sentiment_model import predict_held_out, with_features
+
+    # Made-up lines whose label depends on one word.
+    lines = [(i, f"{'nice' if i % 2 else 'awful'} day {i % 7}", "POSITIVE" if i % 2 else "NEGATIVE") for i in range(60)]
+    labelled = with_features(spark.createDataFrame(lines, "id bigint, text string, sentiment string")).drop("text")
+    rows = predict_held_out(labelled).collect()
+    assert len(rows) == 60 and all(r.predicted == r.sentiment for r in rows)
