@@ -140,6 +140,29 @@ def test_repeated_strings_are_removed_everywhere(odd_docs, odd_rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_a_long_repeated_passage_is_one_span(spark):
+    passage = prose(60, 2_000)
+    rows = [(i, f"{prose(61 + i, 90)} {passage} {prose(71 + i, 90)}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = substring_dedup.repeated_spans(docs).collect()
+    assert [(len(r.starts), len(r.ends)) for r in found] == [(1, 1)] * 3
+    assert {r.ends[0] - r.starts[0] for r in found} == {len(f" {passage} ".encode())}
+
+
+def test_joined_spans_cover_the_same_bytes(spark):
+    r = random.Random(5)
+    spans = [(t, 0, s, s + r.randint(1, 9)) for t in range(40) for s in r.choices(range(60), k=1 + t // 3)]
+    found = substring_dedup.joined_spans(
+        spark.createDataFrame(spans, "text_a bigint, text_b bigint, start bigint, end bigint")
+    ).collect()
+    assert len(found) == 40
+    for row in found:
+        covered = {i for t, _, start, end in spans if t == row.text_a for i in range(start, end)}
+        firsts = sorted(i for i in covered if i - 1 not in covered)
+        lasts = sorted(i + 1 for i in covered if i + 1 not in covered)
+        assert (row.starts, row.ends) == (firsts, lasts)
+
+
 def test_passages_quoted_by_many_documents(spark):
     # One passage long enough for equal surroundings of its middle, one that just reaches the limit.
     long, short = prose(70, 300), prose(71, 90)
