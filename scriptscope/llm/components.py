@@ -31,12 +31,22 @@ def _towards_smallest(edges: DataFrame, only_smaller: bool) -> DataFrame:
     return linked.where("a > b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every component of the distinct ``edges`` (``a > b``) is a star around its smallest id."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("upper")).unionByName(
+        edges.select(F.col("b").alias("id"), F.lit(0).alias("upper"))
+    )
+    counted = ends.groupBy("id").agg(F.sum("upper").alias("upper"), F.count(F.lit(1)).alias("n"))
+    return counted.where("upper > 0 and n > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``edges`` (``a, b``), the component's smallest id.
 
     Each round ties nodes to smaller ones until every component is a star around its smallest
     id; the number of rounds grows with the logarithm of the longest path. Each round's edges are
-    stored, so a lost executor never repeats earlier rounds.
+    stored, so a lost executor never repeats earlier rounds. Edges that are stars already take none:
+    each round is several shuffles, whose threads and plans cost the driver memory.
     """
     current = materialize(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -44,14 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct(),
         "component_edges",
     )
-    before = None
-    while True:
-        state = current.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        ).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
+    while not _all_stars(current):
         larger = _towards_smallest(current, only_smaller=False)
         current = materialize(_towards_smallest(larger, only_smaller=True), "component_edges")
     roots = current.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()

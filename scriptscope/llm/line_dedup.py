@@ -30,7 +30,8 @@ from scriptscope.operators.reuse import materialize
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
-# Shared lines are broadcast up to this many (24 bytes each); beyond, Spark shuffles the lines.
+# Shared lines are broadcast up to this many (24 bytes each); beyond, Spark shuffles the lines. The same
+# holds for the bitmaps of documents that lose lines, their blocks weighed in, and the documents.
 BROADCAST_ROWS = 500_000
 _HASH = ["hash_a", "hash_b"]
 
@@ -103,6 +104,8 @@ def drop_shared_lines(
     """
     bitmaps = materialize(keep_bitmaps(docs, min_length, min_documents), "line_bitmaps")
     own = [c for c in docs.columns if c not in {"n_lines", "n_dropped"}]
+    # Likewise, small bitmaps go to the documents, so that no text is shuffled.
+    bitmaps = broadcast_if_small(bitmaps, BROADCAST_ROWS, "keep")
     joined = docs.select(*own, *row_key()).join(bitmaps, KEY, "left")
     kept = F.filter(
         _lines(F.col("text")),

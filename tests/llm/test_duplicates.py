@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from scriptscope.llm import line_dedup, near_duplicates, substring_dedup
+from scriptscope.llm import components, line_dedup, near_duplicates, substring_dedup
 from scriptscope.llm.corpus import broadcast_if_small
 from scriptscope.llm.components import connected_components
 from scriptscope.llm.suffix_merge import common_prefix, front_code, front_decode, merge_runs
@@ -44,6 +44,17 @@ def test_shared_lines_stay_in_the_largest_document(odd_docs, odd_rows):
     assert set(result.columns) == {*odd_docs.columns, "n_lines", "n_dropped"}
 
 
+def test_few_changed_documents_do_not_move_the_texts_of_all(spark, odd_docs):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = line_dedup.drop_shared_lines(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_similar_texts_share_a_class(odd_docs, odd_rows):
     got = defaultdict(set)
     for r in near_duplicates.near_duplicate_classes(odd_docs).collect():
@@ -112,6 +123,21 @@ def test_components_of_a_path_and_a_star(spark):
     assert {tuple(r) for r in got} == {(i, 10) for i in range(10, 31)} | {(i, 50) for i in range(50, 60)}
 
 
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    rounds = []
+    step = components._towards_smallest
+    monkeypatch.setattr(
+        components, "_towards_smallest", lambda *a, **b: rounds.append(1) or step(*a, **b)
+    )
+    stars = [(1, 5), (6, 1), (1, 6), (9, 8), (7, 7)]
+    found = connected_components(spark.createDataFrame(stars, "a bigint, b bigint"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (5, 1), (6, 1), (8, 8), (9, 8)]
+    assert not rounds
+    path = spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint")
+    assert sorted(map(tuple, connected_components(path).collect())) == [(1, 1), (2, 1), (3, 1)]
+    assert rounds
+
+
 def _without_repeats(data):
     """Brute force: bytes removed, removed runs and what is left of each text."""
     seen = defaultdict(int)
