@@ -28,14 +28,16 @@ def publish_analyses(spark: SparkSession, folder: str, target: str | None = None
     """Save the seven main result tables and switch readers over to all of them at once.
 
     ``target`` is a lasting folder (default: a new one); ``published_table`` reads from it. All tables
-    come from one curated copy of the transcript, so they never mix two loads. Returns each
-    ``table_name`` with its number of ``rows``.
+    come from one curated copy of the transcript, so they never mix two loads, and its speaker labels
+    are cleaned once. Returns each ``table_name`` with its number of ``rows``.
     """
     version = new_version(target or new_folder(spark, "analyses"))
     curate_lines(Tables(spark, folder).raw_lines(), f"{version}/lines", f"{version}/rejected_lines")
     curated = CuratedFolder(folder, f"{version}/lines")
     for name, analysis in ANALYSES.items():
         analysis(spark, curated).write.mode("errorifexists").parquet(f"{version}/{name}")
+        if name == "clean_speakers":
+            curated = CuratedFolder(folder, curated.lines, credits=f"{version}/{name}")
     publish(spark, version)
     counts = [
         spark.read.parquet(f"{version}/{name}").agg(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptscope.operators import log_odds, speakers, writers
+from scriptscope.operators import log_odds, presence, speakers, writers
 from scriptscope.operators.reuse import materialize
 from scriptscope.plans.inputs import LABEL_COLUMNS, Tables
 from scriptscope.sources.tables import ROLE_COLUMNS, read_table
@@ -39,7 +39,10 @@ def explode_writers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _episode_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Per-episode speaker counts and episode writers, both from one stored aggregate of the
-    credits, so the lines are de-duplicated once for the two sides."""
+    credits, so the lines are de-duplicated once for the two sides. With saved credits there is
+    nothing to de-duplicate or clean, and each side reads the few columns it needs."""
+    if tables.saved_credits:
+        return presence.lines_per_episode(tables.credits()), _writers(tables)
     counts = materialize(
         writers.episode_speaker_counts(tables.credits(*EPISODE_COLUMNS[2:])), "episode_speaker_counts"
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from scriptscope.plans import reports, sentiment, speakers
+from scriptscope.operators.speakers import clean_speakers
+from scriptscope.plans import inputs, reports, sentiment, speakers
 from scriptscope.sources.versions import current_version
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.tables import EIGHT_LINES, write_folder
 
 
@@ -33,6 +35,24 @@ def test_readers_see_all_tables_of_one_complete_run(spark, tmp_path, monkeypatch
         assert reports.published_table(spark, target, "speaker_leaderboard").count() == 1
 
 
+def test_labels_are_cleaned_once_and_tables_equal_their_own_jobs(spark, tmp_path, monkeypatch):
+    labels = [(1, "POSITIVE"), (2, "NEGATIVE"), (4, None), (5, "MIXED"), (6, "POSITIVE")]
+    folder = write_folder(spark, scores=[(i, label, 0.25, 0.25, 0.25, 0.25) for i, label in labels])
+    expected = {name: rows_of_spark(job(spark, folder)) for name, job in reports.ANALYSES.items()}
+    cleaned = []
+
+    def counting(lines, aliases, keep=()):
+        cleaned.append(keep)
+        return clean_speakers(lines, aliases, keep=keep)
+
+    monkeypatch.setattr(inputs, "clean_speakers", counting)
+    target = str(tmp_path / "analyses")
+    reports.publish_analyses(spark, folder, target)
+    assert cleaned == [("text",)]
+    for name, rows in expected.items():
+        assert_same_rows(rows_of_spark(reports.published_table(spark, target, name)), rows, name)
+
+
 def test_an_empty_scoring_replaces_the_earlier_one(spark, tmp_path):
     target = str(tmp_path / "scores")
     sentiment.write_scores(spark, write_folder(spark), target)
